@@ -34,15 +34,22 @@ def trailing_counts(
     flag_col: str,
     windows: Mapping[str, int],
     bucket_micros: int = HOUR_MICROS,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Counts of earlier events and flagged events per window, one row per distinct (keys, time).
 
     ``windows`` maps a window name to its width in microseconds.  Output columns are the keys,
-    ``time_col``, and ``_views_<name>`` / ``_clicks_<name>`` for each window.
+    ``time_col``, and ``_views_<name>`` / ``_clicks_<name>`` for each window.  With
+    ``weight_col`` (0 or 1 per row) only weighted rows are counted, while every row still
+    yields an output point: a way to ask for counts at instants that are not events.
     """
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     points = (
         events.groupBy(*keys, time_col)
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(flag_col)).alias("_k"))
+        .agg(
+            F.sum(weight).alias("_n"),
+            F.sum(F.when(F.col(flag_col), weight).otherwise(F.lit(0).cast("long"))).alias("_k"),
+        )
         .select(*keys, micros(time_col).alias("_origin"), "_n", "_k")
     )
     data = points.select(

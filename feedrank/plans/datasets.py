@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank import sql
 from feedrank.functions.time import between_instants, creation_date, from_yesterday, instant, utc_date
 from feedrank.operators.fanout import DEFAULT_BROADCAST_ROWS, fanout_join
 from feedrank.plans.log import load_log
@@ -213,3 +214,62 @@ def filter_reduction(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
 def test_filter_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly the opened-yesterday filter shrinks the test pool, and the resulting test rows."""
     return filter_reduction(load_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_TRAIN = sql.between("tracker_created_at", DATES.train_start, DATES.train_end)
+_EVAL = sql.between("tracker_created_at", DATES.eval_start, DATES.eval_end)
+
+CREATION_DATES_SQL = f"""WITH {sql.LOG_CTE}
+SELECT trackable_id, user_id, tracker_created_at, post_age_in_minutes, {sql.creation_date()} AS creation_date,
+  coalesce({sql.creation_date()} + 1 = {sql.utc_date("tracker_created_at")}, false) AS from_yesterday
+FROM log"""
+
+NEGATIVE_ROWS_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}
+SELECT pp.trackable_id, p.user_id, p.tracker_created_at, false AS has_been_opened
+FROM positives p JOIN pool_posts pp ON pp.creation_date = {sql.utc_date("p.tracker_created_at")} - 1"""
+
+SPLITS_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE},
+train_range AS (SELECT * FROM log WHERE {_TRAIN}),
+dropped AS (SELECT user_id FROM train_range GROUP BY user_id
+            HAVING count(*) <= 4 AND count(*) FILTER (WHERE has_been_opened) = 0)
+SELECT 'train' AS split, trackable_id, user_id, tracker_created_at, has_been_opened FROM train_range
+WHERE user_id NOT IN (SELECT user_id FROM dropped)
+UNION ALL
+SELECT 'eval', trackable_id, user_id, tracker_created_at, has_been_opened FROM log WHERE {_EVAL}
+UNION ALL
+SELECT 'test', trackable_id, user_id, tracker_created_at, has_been_opened FROM (
+  SELECT trackable_id, user_id, tracker_created_at, has_been_opened FROM positives
+  UNION ALL
+  SELECT pp.trackable_id, p.user_id, p.tracker_created_at, false
+  FROM positives p JOIN pool_posts pp ON pp.creation_date = {sql.utc_date("p.tracker_created_at")} - 1)
+WHERE epoch_us(tracker_created_at) >= {sql.us(DATES.test_start)}"""
+
+USER_SIGNAL_SQL = f"""WITH {sql.LOG_CTE}
+SELECT user_id, count(*) AS rows, count(*) FILTER (WHERE has_been_opened) AS opens
+FROM log WHERE {_TRAIN} GROUP BY user_id"""
+
+USER_OPEN_TOTAL_SQL = f"""WITH {sql.LOG_CTE}
+SELECT trackable_id, user_id, tracker_created_at, has_been_opened,
+  count(*) FILTER (WHERE has_been_opened) OVER (PARTITION BY user_id) AS sum_hbo
+FROM log WHERE {_TRAIN}"""
+
+PRUNING_COUNTS_SQL = f"""WITH {sql.LOG_CTE},
+r AS (SELECT * FROM log WHERE {_TRAIN}),
+u AS (SELECT user_id, count(*) <= 4 AND count(*) FILTER (WHERE has_been_opened) = 0 AS dropped FROM r GROUP BY user_id),
+labels AS (SELECT * FROM (VALUES (false), (true)) t(has_been_opened))
+SELECT labels.has_been_opened,
+  (SELECT count(*) FROM r WHERE r.has_been_opened = labels.has_been_opened) AS before,
+  (SELECT count(*) FROM r JOIN u USING (user_id) WHERE NOT u.dropped AND r.has_been_opened = labels.has_been_opened) AS after
+FROM labels"""
+
+FILTER_REDUCTION_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE},
+tests AS (
+  SELECT tracker_created_at FROM positives
+  UNION ALL
+  SELECT p.tracker_created_at FROM positives p JOIN pool_posts pp ON pp.creation_date = {sql.utc_date("p.tracker_created_at")} - 1)
+SELECT (SELECT count(*) FROM pool) AS pool_rows,
+  (SELECT count(*) FROM pool WHERE has_been_opened) AS opened_pool_rows,
+  (SELECT count(*) FROM positives) AS positives,
+  (SELECT count(*) FROM tests WHERE epoch_us(tracker_created_at) >= {sql.us(DATES.test_start)}) AS test_rows,
+  CAST((SELECT count(*) FROM pool) AS DOUBLE) / nullif((SELECT count(*) FROM positives), 0) AS reduction"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank import sql
 from feedrank.functions.children import age_years, eldest_is_older, same_age_children, same_age_month_children
 from feedrank.plans.log import load_log
 from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table
@@ -95,3 +96,9 @@ def children_years(log: DataFrame) -> DataFrame:
 def children_age_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each viewer's children's ages converted from months to whole years."""
     return children_years(load_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+CHILDREN_YEARS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT trackable_id, user_id, tracker_created_at, user_children_age_month,
+  list_transform(user_children_age_month, lambda m: CAST(floor(m / 12) AS DOUBLE)) AS user_children_age_year FROM log"""

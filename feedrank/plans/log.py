@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.time import utc_date
+from feedrank import sql
 from feedrank.operators.dedup import keep_first
 from feedrank.schema import KEY, LABEL, LOG_COLUMNS, POST, SEQ, TIME, TRACKER_COLUMNS, USER
 from feedrank.session import ensure_checkpoint_dir, materialize, output_dir
@@ -133,3 +134,24 @@ def write_log_by_day(spark: SparkSession, tables_dir: str, output_root: str | No
     path = output_dir(spark, "log_by_day", output_root)
     write_by_day(load_log(spark, tables_dir), path)
     return partition_report(spark.read.parquet(path))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+FIRST_LINE_PER_KEY_SQL = f"WITH {sql.LOG_CTE} SELECT * FROM log"
+
+TIME_ORDERED_POSITIONS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT row_number() OVER (ORDER BY epoch_us(tracker_created_at), ingest_seq) AS position,
+  ingest_seq, trackable_id, user_id, tracker_created_at FROM log"""
+
+FIRST_FIVE_LINES_SQL = "SELECT * FROM feed_impressions ORDER BY ingest_seq LIMIT 5"
+
+BUSIEST_PAIR_HISTORY_SQL = """WITH pair AS (
+  SELECT user_id, trackable_id FROM feed_impressions GROUP BY ALL
+  ORDER BY count(*) DESC, user_id, trackable_id LIMIT 1)
+SELECT f.* FROM feed_impressions f JOIN pair USING (user_id, trackable_id)"""
+
+PARTITION_REPORT_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {sql.utc_date("tracker_created_at")} AS event_date, count(*) AS rows,
+  count(*) FILTER (WHERE has_been_opened) AS opened, count(DISTINCT user_id) AS users,
+  count(DISTINCT trackable_id) AS posts
+FROM log GROUP BY ALL"""

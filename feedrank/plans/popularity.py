@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank import sql
 from feedrank.functions.ratios import open_ratio
 from feedrank.functions.time import instant, utc_date
 from feedrank.operators.trailing import trailing_counts
@@ -135,3 +136,30 @@ def incremental_daily_popularity(
     replace_partitions(rows.withColumn("event_date", utc_date(TIME)), path, ["event_date"])
     stored = spark.read.parquet(path)
     return stored.where(F.col("event_date") == F.to_date(F.lit(day[:10]))).drop("event_date")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+POST_TRAILING_COUNTS_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pop", "post", [POST])}
+SELECT * FROM pop"""
+
+USER_POST_TRAILING_COUNTS_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pop", "user_post", [POST, USER])}
+SELECT * FROM pop"""
+
+STACKED_WINDOWS_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pop", "post", [POST])}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{w}' AS window, trackable_id, tracker_created_at, """
+    + ", ".join(
+        (c if c.startswith(f"post_last_{w}_") else f"NULL::{'DOUBLE' if c.endswith('ratio') else 'BIGINT'} AS {c}")
+        for c in POST_POPULARITY
+    )
+    + " FROM pop"
+    for w in WINDOWS
+)
+
+ENRICHED_LOG_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pp", "post", [POST])},
+{sql.popularity_cte("up", "user_post", [POST, USER])}
+SELECT log.*, {", ".join("pp." + c for c in POST_POPULARITY)}, {", ".join("up." + c for c in USER_POST_POPULARITY)}
+FROM log JOIN pp USING (trackable_id, tracker_created_at) JOIN up USING (trackable_id, user_id, tracker_created_at)"""
+
+DAY_POPULARITY_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pop", "post", [POST])}
+SELECT * FROM pop WHERE {sql.utc_date("tracker_created_at")} = DATE '2023-01-31'"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedrank import sql
 from feedrank.functions.children import list_length
 from feedrank.functions.ratios import normalised_platform, safe_ratio
 from feedrank.functions.time import instant_micros, micros, utc_date
@@ -391,3 +392,86 @@ def latest_posts(log: DataFrame, end: str = "2023-02-02") -> DataFrame:
 def latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's latest counters and its views and opens over the last 1, 7 and 28 days of the log."""
     return latest_posts(load_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+def _ctr_sql(by: str, where: str = "true", source: str = "log") -> str:
+    return f"""WITH {sql.LOG_CTE}, src AS (SELECT *, {sql.AFFINITY_COLUMNS} FROM {source})
+SELECT {by}, count(*) AS views, count(*) FILTER (WHERE has_been_opened) AS clicks,
+  CAST(count(*) FILTER (WHERE has_been_opened) AS DOUBLE) / count(*) AS ctr
+FROM src WHERE {where} GROUP BY ALL"""
+
+
+CTR_BY_PLATFORM_SQL = _ctr_sql("platform")
+CTR_BY_PLATFORM_DAY_SQL = _ctr_sql(
+    f"{sql.utc_date('tracker_created_at')} AS day, "
+    "CASE WHEN platform IS NULL OR trim(lower(platform), ' \t\n\r') = '' THEN 'unknown' "
+    "ELSE trim(lower(platform), ' \t\n\r') END AS platform"
+)
+CTR_BY_AGE_DAY_SQL = _ctr_sql("CAST(floor(post_age_in_minutes / 1440) AS BIGINT) AS age_days", "post_age_in_minutes >= 0")
+CTR_BY_STAGE_SQL = _ctr_sql("user_is_mom, user_is_pregnant, user_is_trying")
+CTR_BY_AFFINITY_SQL = _ctr_sql(sql.AFFINITY_NAMES)
+
+EXPOSURE_HISTOGRAM_SQL = f"""WITH {sql.LOG_CTE}
+SELECT impressions, count(*) AS posts FROM (SELECT trackable_id, count(*) AS impressions FROM log GROUP BY ALL) GROUP BY ALL"""
+
+DAILY_ROWS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {sql.utc_date("tracker_created_at")} AS day, count(*) AS rows FROM log GROUP BY ALL"""
+
+CREATION_DAY_ROWS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {sql.creation_date()} AS creation_date, count(*) AS rows FROM log
+WHERE post_age_in_minutes IS NOT NULL GROUP BY ALL"""
+
+LABEL_BALANCE_SQL = f"WITH {sql.LOG_CTE} SELECT has_been_opened, count(*) AS rows FROM log GROUP BY ALL"
+
+DAILY_USERS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {sql.utc_date("tracker_created_at")} AS day, count(DISTINCT user_id) AS users,
+  count(DISTINCT user_id) FILTER (WHERE has_been_opened) AS openers
+FROM log GROUP BY ALL"""
+
+DAILY_MEANS_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {sql.utc_date("tracker_created_at")} AS day, count(*) AS rows,
+  avg(CAST(has_been_opened AS DOUBLE)) AS open_rate, avg(post_age_in_minutes) AS mean_post_age_minutes,
+  avg(post_likes_count) AS mean_post_likes, avg(CAST(has_picture AS DOUBLE)) AS picture_share,
+  avg(CAST(platform IS NULL AS DOUBLE)) AS null_platform_share
+FROM log GROUP BY ALL"""
+
+CHILDREN_MISMATCH_SQL = f"""WITH {sql.LOG_CTE},
+sides AS (
+  SELECT trackable_id, user_id, tracker_created_at, 'author' AS side, author_children_count AS stored_count,
+    CAST(coalesce(len(author_children_age_month), 0) AS INTEGER) AS list_count FROM log
+  UNION ALL
+  SELECT trackable_id, user_id, tracker_created_at, 'user', user_children_count,
+    CAST(coalesce(len(user_children_age_month), 0) AS INTEGER) FROM log)
+SELECT * FROM sides WHERE stored_count IS NULL OR stored_count <> list_count"""
+
+RULE_VIOLATIONS_SQL = """WITH keyed AS (
+  SELECT count(*) AS lines, min(CAST(has_been_opened AS INT)) AS lo, max(CAST(has_been_opened AS INT)) AS hi
+  FROM feed_impressions GROUP BY trackable_id, user_id, tracker_created_at)
+SELECT 'negative_post_age' AS rule, count(*) FILTER (WHERE post_age_in_minutes < 0) AS rows FROM feed_impressions
+UNION ALL SELECT 'null_post_age', count(*) FILTER (WHERE post_age_in_minutes IS NULL) FROM feed_impressions
+UNION ALL SELECT 'author_count_mismatch', count(*) FILTER (
+  WHERE author_children_count IS NULL OR author_children_count <> coalesce(len(author_children_age_month), 0)) FROM feed_impressions
+UNION ALL SELECT 'unnormalised_platform', count(*) FILTER (
+  WHERE platform IS NOT NULL AND platform NOT IN ('ios', 'android')) FROM feed_impressions
+UNION ALL SELECT 'repeated_key', coalesce(sum(lines - 1), 0) FROM keyed
+UNION ALL SELECT 'label_conflict', count(*) FILTER (WHERE lo <> hi) FROM keyed"""
+
+LATEST_USER_SQL = f"""WITH {sql.LOG_CTE}
+SELECT user_id, tracker_created_at AS last_seen_at, {sql.USER_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY tracker_created_at DESC, trackable_id DESC) AS _rn FROM log)
+WHERE _rn = 1"""
+
+_END = sql.us("2023-02-02")
+LATEST_POST_SQL = f"""WITH {sql.LOG_CTE},
+last AS (
+  SELECT trackable_id, tracker_created_at AS last_shown_at, post_likes_count, post_comments_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY trackable_id ORDER BY tracker_created_at DESC, user_id DESC) AS _rn FROM log)
+  WHERE _rn = 1),
+counts AS (
+  SELECT trackable_id, """ + ", ".join(
+    f"count(*) FILTER (WHERE epoch_us(tracker_created_at) >= {_END - d * sql.DAY_US} AND epoch_us(tracker_created_at) < {_END}) AS views_{d}d, "
+    f"count(*) FILTER (WHERE has_been_opened AND epoch_us(tracker_created_at) >= {_END - d * sql.DAY_US} AND epoch_us(tracker_created_at) < {_END}) AS clicks_{d}d"
+    for d in (1, 7, 28)
+) + """ FROM log GROUP BY ALL)
+SELECT * FROM last JOIN counts USING (trackable_id)"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedrank import sql
 from feedrank.functions.time import instant, utc_date
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.fanout import fanout_join
@@ -335,3 +336,103 @@ def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise(stats, ["scorer"]).select(
         "scorer", F.col("requests").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_RANKED = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}, {sql.scored_cte("candidate_features")},
+ranked AS (
+  SELECT *, round(score, 9) AS rscore,
+    rank() OVER (PARTITION BY user_id, tracker_created_at ORDER BY round(score, 9) DESC)
+      + (count(*) OVER (PARTITION BY user_id, tracker_created_at, round(score, 9)) - 1) / 2.0 AS rank
+  FROM scored),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, tracker_created_at ORDER BY rscore DESC, trackable_id) AS pos,
+    count(*) FILTER (WHERE has_been_opened) OVER (
+      PARTITION BY user_id, tracker_created_at ORDER BY rscore DESC, trackable_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hits,
+    count(*) FILTER (WHERE has_been_opened) OVER (PARTITION BY user_id, tracker_created_at) AS opened_total
+  FROM ranked),
+per_request AS (
+  SELECT user_id, tracker_created_at, count(*) AS candidates, count(*) FILTER (WHERE has_been_opened) AS opened,
+    min(rank) FILTER (WHERE has_been_opened) AS best_rank,
+    sum(rank) FILTER (WHERE has_been_opened) AS rank_sum,
+    coalesce(sum(hits / pos) FILTER (WHERE has_been_opened AND pos <= 10), 0) / least(10, max(opened_total)) AS ap_at_10,
+    coalesce(sum(hits / pos) FILTER (WHERE has_been_opened AND pos <= 5), 0) / least(5, max(opened_total)) AS ap_at_5,
+    coalesce(sum(hits / pos) FILTER (WHERE has_been_opened AND pos <= 1), 0) / least(1, max(opened_total)) AS ap_at_1,
+    bool_or(has_been_opened AND pos <= 10) AS hit
+  FROM ordered GROUP BY ALL)"""
+
+MODEL_PREDICTIONS_SQL = _RANKED + "\nSELECT trackable_id, user_id, tracker_created_at, score, rank, has_been_opened FROM ranked"
+
+MODEL_TOP_TEN_SQL = _RANKED + """
+SELECT user_id, tracker_created_at, pos AS position, trackable_id, rscore AS score, has_been_opened
+FROM ordered WHERE pos <= 10"""
+
+MODEL_MEAN_RANK_SQL = _RANKED + """
+SELECT count(*) AS opened_rows, avg(rank) AS mean_rank FROM ranked WHERE has_been_opened"""
+
+MODEL_MAP_SQL = _RANKED + """
+SELECT k, requests, map FROM (
+  SELECT 1 AS k, count(*) AS requests, avg(ap_at_1) AS map FROM per_request
+  UNION ALL SELECT 5, count(*), avg(ap_at_5) FROM per_request
+  UNION ALL SELECT 10, count(*), avg(ap_at_10) FROM per_request)"""
+
+MODEL_SUMMARY_SQL = _RANKED + """
+SELECT count(*) AS requests, sum(candidates) AS candidates, sum(rank_sum) / sum(opened) AS mean_rank,
+  avg(ap_at_10) AS map_at_10, avg(CAST(hit AS DOUBLE)) AS hit_rate_at_10
+FROM per_request"""
+
+MODEL_PER_REQUEST_SQL = _RANKED + """
+SELECT user_id, tracker_created_at, candidates, opened, best_rank, ap_at_10 FROM per_request"""
+
+MODEL_BY_DAY_SQL = _RANKED + f"""
+SELECT {sql.utc_date("tracker_created_at")} AS day, count(*) AS requests, sum(rank_sum) / sum(opened) AS mean_rank,
+  avg(ap_at_10) AS map_at_10
+FROM per_request GROUP BY ALL"""
+
+MODEL_CALIBRATION_SQL = _RANKED + """
+SELECT CAST(least(9, floor(10 * score)) AS INTEGER) AS band, count(*) AS rows, avg(score) AS mean_score,
+  avg(CAST(has_been_opened AS DOUBLE)) AS open_rate
+FROM ranked GROUP BY ALL"""
+
+MODEL_AUC_SQL = _RANKED + """
+SELECT count(*) FILTER (WHERE p.has_been_opened) AS positives, count(*) FILTER (WHERE NOT p.has_been_opened) AS negatives,
+  (SELECT sum(CASE WHEN a.rscore > b.rscore THEN 1.0 WHEN a.rscore = b.rscore THEN 0.5 ELSE 0 END)
+   FROM ranked a JOIN ranked b ON a.has_been_opened AND NOT b.has_been_opened)
+  / nullif(count(*) FILTER (WHERE p.has_been_opened) * count(*) FILTER (WHERE NOT p.has_been_opened), 0) AS auc
+FROM ranked p"""
+
+REQUEST_SIZES_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}
+SELECT candidates, count(*) AS requests FROM (
+  SELECT user_id, tracker_created_at, count(*) AS candidates FROM candidates GROUP BY ALL) GROUP BY ALL"""
+
+_RATIO_RANKED = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.popularity_cte("pp", "post", [POST])},
+scored AS (
+  SELECT c.trackable_id, c.user_id, c.tracker_created_at, c.has_been_opened,
+    coalesce(p.post_last_1d_ratio, 0.0) AS score
+  FROM candidates c ASOF LEFT JOIN pp p
+    ON c.trackable_id = p.trackable_id AND c.tracker_created_at >= p.tracker_created_at)"""
+
+RATIO_TOP_TEN_SQL = _RATIO_RANKED + """
+SELECT * FROM (
+  SELECT user_id, tracker_created_at,
+    row_number() OVER (PARTITION BY user_id, tracker_created_at ORDER BY score DESC, trackable_id) AS position,
+    trackable_id, score, has_been_opened FROM scored)
+WHERE position <= 10"""
+
+RATIO_RANKS_SQL = _RATIO_RANKED + """
+SELECT trackable_id, user_id, tracker_created_at, score,
+  rank() OVER (PARTITION BY user_id, tracker_created_at ORDER BY score DESC)
+    + (count(*) OVER (PARTITION BY user_id, tracker_created_at, score) - 1) / 2.0 AS rank,
+  has_been_opened
+FROM scored"""
+
+ASOF_USER_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}
+SELECT trackable_id, user_id, tracker_created_at, {sql.USER_COLUMNS} FROM candidate_features"""
+
+ASOF_POST_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}
+SELECT trackable_id, user_id, tracker_created_at, {sql.POST_BASE_COLUMNS}, {sql.AFFINITY_NAMES}, {sql.POST_POP_NAMES}
+FROM candidate_features"""
+
+ASOF_USER_POST_SQL = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}
+SELECT trackable_id, user_id, tracker_created_at, {sql.PAIR_POP_NAMES} FROM candidate_features"""

@@ -1,0 +1,70 @@
+"""Row-set comparison of a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["feed_impressions", "impression_lines", "click_model_weights"]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, digits) + 0.0
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return int(round(v.timestamp() * 1_000_000))
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        items = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x, digits) for x in items)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def normalised_rows(rows, columns, digits: int = 6) -> list[tuple]:
+    out = [tuple(_norm(r[c], digits) for c in columns) for r in rows]
+    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+
+
+def spark_rows(df) -> list[dict]:
+    return [r.asDict() for r in df.collect()]
+
+
+def duck_rows(con, query: str) -> tuple[list[dict], list[str]]:
+    rel = con.execute(query)
+    cols = [d[0] for d in rel.description]
+    return [dict(zip(cols, r)) for r in rel.fetchall()], cols
+
+
+def assert_same(df, con, query: str, digits: int = 6) -> None:
+    expected, cols = duck_rows(con, query)
+    got = spark_rows(df)
+    assert set(cols) <= set(df.columns), f"columns {set(cols) - set(df.columns)} missing"
+    a, b = normalised_rows(got, cols, digits), normalised_rows(expected, cols, digits)
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

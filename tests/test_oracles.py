@@ -1,0 +1,70 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedrank.plans import datasets, features, log, popularity, profiling, ranking
+from tests.oracle_compare import assert_same, duck
+
+CASES = {
+    "dedup_impressions": (log.dedup_impressions, log.FIRST_LINE_PER_KEY_SQL),
+    "sort_impressions": (log.sort_impressions, log.TIME_ORDERED_POSITIONS_SQL),
+    "preview_impressions": (log.preview_impressions, log.FIRST_FIVE_LINES_SQL),
+    "user_post_history": (log.user_post_history, log.BUSIEST_PAIR_HISTORY_SQL),
+    "write_log_by_day": (log.write_log_by_day, log.PARTITION_REPORT_SQL),
+    "post_popularity": (popularity.post_popularity, popularity.POST_TRAILING_COUNTS_SQL),
+    "user_post_popularity": (popularity.user_post_popularity, popularity.USER_POST_TRAILING_COUNTS_SQL),
+    "stack_popularity_windows": (popularity.stack_popularity_windows, popularity.STACKED_WINDOWS_SQL),
+    "enrich_with_popularity": (popularity.enrich_with_popularity, popularity.ENRICHED_LOG_SQL),
+    "incremental_daily_popularity": (popularity.incremental_daily_popularity, popularity.DAY_POPULARITY_SQL),
+    "post_creation_dates": (datasets.post_creation_dates, datasets.CREATION_DATES_SQL),
+    "negative_candidates": (datasets.negative_candidates, datasets.NEGATIVE_ROWS_SQL),
+    "make_dataset": (datasets.make_dataset, datasets.SPLITS_SQL),
+    "user_signal_counts": (datasets.user_signal_counts, datasets.USER_SIGNAL_SQL),
+    "user_open_total": (datasets.user_open_total, datasets.USER_OPEN_TOTAL_SQL),
+    "pruning_impact": (datasets.pruning_impact, datasets.PRUNING_COUNTS_SQL),
+    "test_filter_reduction": (datasets.test_filter_reduction, datasets.FILTER_REDUCTION_SQL),
+    "children_age_years": (features.children_age_years, features.CHILDREN_YEARS_SQL),
+    "click_through_rate": (profiling.click_through_rate, profiling.CTR_BY_PLATFORM_SQL),
+    "ctr_by_platform_day": (profiling.ctr_by_platform_day, profiling.CTR_BY_PLATFORM_DAY_SQL),
+    "ctr_by_post_age_day": (profiling.ctr_by_post_age_day, profiling.CTR_BY_AGE_DAY_SQL),
+    "ctr_by_user_stage": (profiling.ctr_by_user_stage, profiling.CTR_BY_STAGE_SQL),
+    "ctr_by_affinity": (profiling.ctr_by_affinity, profiling.CTR_BY_AFFINITY_SQL),
+    "post_exposure_histogram": (profiling.post_exposure_histogram, profiling.EXPOSURE_HISTOGRAM_SQL),
+    "daily_impressions": (profiling.daily_impressions, profiling.DAILY_ROWS_SQL),
+    "impressions_by_creation_date": (profiling.impressions_by_creation_date, profiling.CREATION_DAY_ROWS_SQL),
+    "label_distribution": (profiling.label_distribution, profiling.LABEL_BALANCE_SQL),
+    "daily_active_users": (profiling.daily_active_users, profiling.DAILY_USERS_SQL),
+    "daily_feature_means": (profiling.daily_feature_means, profiling.DAILY_MEANS_SQL),
+    "children_count_check": (profiling.children_count_check, profiling.CHILDREN_MISMATCH_SQL),
+    "invalid_value_report": (profiling.invalid_value_report, profiling.RULE_VIOLATIONS_SQL),
+    "latest_user_state": (profiling.latest_user_state, profiling.LATEST_USER_SQL),
+    "latest_post_state": (profiling.latest_post_state, profiling.LATEST_POST_SQL),
+    "request_size_distribution": (ranking.request_size_distribution, ranking.REQUEST_SIZES_SQL),
+    "daily_feed_top10": (ranking.daily_feed_top10, ranking.RATIO_TOP_TEN_SQL),
+    "rank_candidates": (ranking.rank_candidates, ranking.RATIO_RANKS_SQL),
+    "asof_user_features": (ranking.asof_user_features, ranking.ASOF_USER_SQL),
+    "asof_post_features": (ranking.asof_post_features, ranking.ASOF_POST_SQL),
+    "asof_user_post_features": (ranking.asof_user_post_features, ranking.ASOF_USER_POST_SQL),
+    "make_predictions": (ranking.make_predictions, ranking.MODEL_PREDICTIONS_SQL),
+    "top_k_posts": (ranking.top_k_posts, ranking.MODEL_TOP_TEN_SQL),
+    "mean_rank": (ranking.mean_rank, ranking.MODEL_MEAN_RANK_SQL),
+    "map_at_k": (ranking.map_at_k, ranking.MODEL_MAP_SQL),
+    "evaluate_predictions": (ranking.evaluate_predictions, ranking.MODEL_SUMMARY_SQL),
+    "per_request_metrics": (ranking.per_request_metrics, ranking.MODEL_PER_REQUEST_SQL),
+    "ranking_by_day": (ranking.ranking_by_day, ranking.MODEL_BY_DAY_SQL),
+    "score_calibration": (ranking.score_calibration, ranking.MODEL_CALIBRATION_SQL),
+    "roc_auc_scores": (ranking.roc_auc_scores, ranking.MODEL_AUC_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def con(sf01):
+    return duck(sf01)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf01, con, name):
+    job, query = CASES[name]
+    assert_same(job(spark, sf01), con, query)
