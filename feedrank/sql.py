@@ -149,9 +149,10 @@ def scored_cte(features_table: str, name: str = "scored") -> str:
     """Scores of the stored model: z = intercept + sum of weight * (x - mean) / std over usable terms."""
     from feedrank.schema import MODEL_FEATURES
 
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in MODEL_FEATURES)
-    return f"""_wide AS (SELECT trackable_id, user_id, tracker_created_at, {casts} FROM {features_table}),
-_long AS (UNPIVOT INCLUDE NULLS _wide ON {", ".join(MODEL_FEATURES)} INTO NAME feature_name VALUE x),
+    pairs = ", ".join(f"struct_pack(feature_name := '{c}', x := CAST({c} AS DOUBLE))" for c in MODEL_FEATURES)
+    return f"""_long AS (
+  SELECT trackable_id, user_id, tracker_created_at, u.feature_name AS feature_name, u.x AS x
+  FROM (SELECT trackable_id, user_id, tracker_created_at, unnest([{pairs}]) AS u FROM {features_table})),
 _z AS (
   SELECT l.trackable_id, l.user_id, l.tracker_created_at,
     sum(CASE WHEN w.train_std IS NULL OR w.train_std = 0 OR isnan(w.train_std) THEN 0.0
