@@ -52,57 +52,48 @@ def trailing_counts(
         )
         .select(*keys, micros(time_col).alias("_origin"), "_n", "_k")
     )
-    data = points.select(
+    # One pass emits, per point, its data row (kind 1) and one probe row per window at t - w
+    # (kind 0), so the points are computed once.
+    specs = [F.struct(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("w"), F.lit(0).cast("long").alias("width"))]
+    specs += [
+        F.struct(F.lit(0).alias("kind"), F.lit(name).alias("w"), F.lit(width).cast("long").alias("width"))
+        for name, width in windows.items()
+    ]
+    rows = points.select(*keys, "_origin", "_n", "_k", F.explode(F.array(*specs)).alias("_p")).select(
         *keys,
-        F.col("_origin").alias("_x"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("_w"),
+        (F.col("_origin") - F.col("_p.width")).alias("_x"),
+        F.col("_p.kind").alias("_kind"),
+        F.col("_p.w").alias("_w"),
         "_origin",
-        "_n",
-        "_k",
-    )
-    probe_spec = F.array(
-        *[F.struct(F.lit(name).alias("w"), F.lit(width).cast("long").alias("width")) for name, width in windows.items()]
-    )
-    probes = (
-        points.select(*keys, "_origin", F.explode(probe_spec).alias("_p"))
-        .select(
-            *keys,
-            (F.col("_origin") - F.col("_p.width")).alias("_x"),
-            F.lit(0).alias("_kind"),
-            F.col("_p.w").alias("_w"),
-            "_origin",
-            F.lit(0).cast("long").alias("_n"),
-            F.lit(0).cast("long").alias("_k"),
-        )
+        F.when(F.col("_p.kind") == 1, F.col("_n")).otherwise(F.lit(0).cast("long")).alias("_n"),
+        F.when(F.col("_p.kind") == 1, F.col("_k")).otherwise(F.lit(0).cast("long")).alias("_k"),
     )
-    rows = data.unionByName(probes).withColumn("_b", F.floor(F.col("_x") / F.lit(bucket_micros)))
+    rows = rows.withColumn("_b", F.floor(F.col("_x") / F.lit(bucket_micros)))
 
     # Probes sort before data at the same instant, so a running sum at a probe counts t' < x.
-    within = Window.partitionBy(*keys, "_b").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    # The same partitioning also gives each bucket's totals.
+    bucket = Window.partitionBy(*keys, "_b")
+    within = bucket.orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.select(
         *keys,
         "_b",
         "_kind",
         "_w",
         "_origin",
-        "_n",
-        "_k",
         (F.sum("_n").over(within) - F.col("_n")).alias("_in_n"),
         (F.sum("_k").over(within) - F.col("_k")).alias("_in_k"),
+        F.sum("_n").over(bucket).alias("_bn"),
+        F.sum("_k").over(bucket).alias("_bk"),
+        F.row_number().over(bucket.orderBy("_x", "_kind")).alias("_first"),
     )
 
     # Per-key running totals over whole buckets: at most (span / bucket width) rows per key.
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        rows.groupBy(*keys, "_b")
-        .agg(F.sum("_n").alias("_bn"), F.sum("_k").alias("_bk"))
-        .select(
-            *keys,
-            "_b",
-            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_pre_n"),
-            F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_pre_k"),
-        )
+    buckets = rows.where(F.col("_first") == 1).select(
+        *keys,
+        "_b",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_pre_n"),
+        F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_pre_k"),
     )
     counted = rows.join(buckets, on=[*keys, "_b"], how="inner").select(
         *keys,

@@ -60,13 +60,21 @@ def request_candidates(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
 
 
 def _lookup(left_keys: DataFrame, right: DataFrame, by: list[str], payload: list[str], tiebreak: list[str]) -> DataFrame:
-    """As-of lookup for distinct (by, time) points, renaming the right time to avoid a clash."""
-    r = right.select(*by, F.col(TIME).alias("_rt"), *tiebreak, *payload)
-    if tiebreak:
-        r = r.select(*by, "_rt", *[F.col(c).alias(f"_tb_{c}") for c in tiebreak], *payload)
+    """As-of lookup for distinct (by, time) points.
+
+    The right side is first narrowed to the keys that have points (a semi-join), so only the
+    history of candidate posts, requesting viewers or candidate pairs enters the lookup.
+    """
+    r = right.join(left_keys.select(*by).distinct(), on=by, how="left_semi")
+    r = r.select(*by, F.col(TIME).alias("_rt"), *[F.col(c).alias(f"_tb_{c}") for c in tiebreak], *payload)
     return asof_backward(left_keys, r, by, TIME, "_rt", payload, [f"_tb_{c}" for c in tiebreak])
 
 
+def _rows_of(log: DataFrame, cands: DataFrame, keys: list[str]) -> DataFrame:
+    """Log rows whose keys appear among the candidates; popularity of a key depends only on its own rows."""
+    return log.join(cands.select(*keys).distinct(), on=keys, how="left_semi")
+
+
 def user_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     """The 17 viewer features from the viewer's latest log row at or before each request (ties: greatest post)."""
     points = cands.select(*REQUEST).distinct()
@@ -76,21 +84,23 @@ def user_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
 
 def post_lookup_rows(log: DataFrame, post_pop: DataFrame | None = None) -> DataFrame:
     """Per log row: the 23 post-side features (base post columns, affinity flags, post popularity)."""
-    post_pop = post_pop if post_pop is not None else materialize(post_popularity_table(log))
+    post_pop = post_pop if post_pop is not None else post_popularity_table(log)
     rows = log.select(*KEY, *POST_BASE_FEATURES, *affinity_flags())
     return rows.join(post_pop, on=[POST, TIME], how="left")
 
 
-def post_lookup(cands: DataFrame, log: DataFrame, post_pop: DataFrame | None = None) -> DataFrame:
+def post_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     """The 23 post features from the post's latest feature row at or before each request (ties: greatest viewer)."""
+    history = materialize(_rows_of(log, cands, [POST]))
+    post_pop = materialize(post_popularity_table(history))
     points = cands.select(POST, TIME).distinct()
-    found = materialize(_lookup(points, post_lookup_rows(log, post_pop), [POST], POST_LOOKUP_FEATURES, [USER]))
+    found = materialize(_lookup(points, post_lookup_rows(history, post_pop), [POST], POST_LOOKUP_FEATURES, [USER]))
     return cands.join(found, on=[POST, TIME], how="left")
 
 
-def pair_lookup(cands: DataFrame, log: DataFrame, pair_pop: DataFrame | None = None) -> DataFrame:
+def pair_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     """The 9 viewer-post popularity features from the pair's latest row at or before each request."""
-    pair_pop = pair_pop if pair_pop is not None else materialize(user_post_popularity_table(log))
+    pair_pop = materialize(user_post_popularity_table(_rows_of(log, cands, [POST, USER])))
     found = materialize(_lookup(cands.select(*KEY).distinct(), pair_pop, [POST, USER], USER_POST_POPULARITY, []))
     return cands.join(found, on=KEY, how="left")
 
@@ -165,7 +175,7 @@ def top_k_posts(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFra
 def ratio_scored(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     """Candidates scored by the post's trailing one-day open ratio as of the request (0 without history)."""
     cands = request_candidates(log, dates)
-    pop = materialize(post_popularity_table(log).select(POST, TIME, "post_last_1d_ratio"))
+    pop = materialize(post_popularity_table(_rows_of(log, cands, [POST])).select(POST, TIME, "post_last_1d_ratio"))
     points = cands.select(POST, TIME).distinct()
     found = materialize(_lookup(points, pop, [POST], ["post_last_1d_ratio"], []))
     scored = cands.join(found, on=[POST, TIME], how="left")
