@@ -312,7 +312,8 @@ def correlations(log: DataFrame) -> DataFrame:
     return pairs.select(
         F.element_at(names, F.col("a") + 1).alias("col_a"),
         F.element_at(names, F.col("b") + 1).alias("col_b"),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"),
+        # Rounding can put |r| a hair above 1; least/greatest skip nulls, so clamp only real values.
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"),
     )
 
 
@@ -475,3 +476,15 @@ counts AS (
     for d in (1, 7, 28)
 ) + """ FROM log GROUP BY ALL)
 SELECT * FROM last JOIN counts USING (trackable_id)"""
+
+
+_CORR_COLUMNS = [n for n, t in TRACKER_FIELDS if isinstance(t, (T.BooleanType, T.LongType, T.DoubleType))]
+PAIR_CORRELATIONS_SQL = f"""WITH {sql.LOG_CTE}, v AS (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _CORR_COLUMNS)} FROM log)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count({a} + {b}) >= 2
+      AND min({a}) FILTER (WHERE {b} IS NOT NULL) < max({a}) FILTER (WHERE {b} IS NOT NULL)
+      AND min({b}) FILTER (WHERE {a} IS NOT NULL) < max({b}) FILTER (WHERE {a} IS NOT NULL)
+      THEN corr({a}, {b}) END AS r FROM v"""
+    for i, a in enumerate(_CORR_COLUMNS)
+    for b in _CORR_COLUMNS[:i]
+)

@@ -39,6 +39,7 @@ CASES = {
     "daily_feature_means": (profiling.daily_feature_means, profiling.DAILY_MEANS_SQL),
     "children_count_check": (profiling.children_count_check, profiling.CHILDREN_MISMATCH_SQL),
     "invalid_value_report": (profiling.invalid_value_report, profiling.RULE_VIOLATIONS_SQL),
+    "correlation_matrix": (profiling.correlation_matrix, profiling.PAIR_CORRELATIONS_SQL),
     "latest_user_state": (profiling.latest_user_state, profiling.LATEST_USER_SQL),
     "latest_post_state": (profiling.latest_post_state, profiling.LATEST_POST_SQL),
     "request_size_distribution": (ranking.request_size_distribution, ranking.REQUEST_SIZES_SQL),
