@@ -8,6 +8,7 @@ its candidates are every post created that day and seen in the pool.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ class SplitDates:
 
 
 DATES = SplitDates()
+LOG = logging.getLogger("feedrank")
 MIN_ROWS = 4
 
 
@@ -142,6 +144,8 @@ def make_dataset(
     path = output_dir(spark, "datasets", output_root)
     write_table(splits(load_log(spark, tables_dir), dates), path, ["split"])
     stored = spark.read.parquet(path)
+    for row in split_summary(stored).collect():
+        LOG.info("split %s: %d rows, %d users", row["split"], row["rows"], row["users"])
     return stored.select("split", *KEY, LABEL)
 
 

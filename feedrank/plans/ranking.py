@@ -10,6 +10,8 @@ Scores are ranked within the request with ties sharing the average rank.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ from feedrank.session import materialize, output_dir
 from feedrank.sources.sinks import write_table
 from feedrank.sources.tables import read_weights
 
+LOG = logging.getLogger("feedrank")
 SCORE_DECIMALS = 9
 TOP_K = 10
 
@@ -234,10 +237,16 @@ def summarise(stats: DataFrame, group: list | None = None, k: int = TOP_K) -> Da
 
 
 def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean rank, MAP@10 and hit rate at 10 of the stored model over all test requests."""
-    return summarise(per_request(_stored_or_scored(spark, tables_dir))).select(
-        F.col("requests").cast("long"), F.col("candidates").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
+    """Mean rank, MAP@10 and hit rate at 10 of the stored model over all test requests (also logged)."""
+    report = materialize(
+        summarise(per_request(_stored_or_scored(spark, tables_dir))).select(
+            F.col("requests").cast("long"), F.col("candidates").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
+        )
     )
+    row = report.first()
+    if row is not None:
+        LOG.info("mean rank %s, MAP@10 %s over %s requests", row["mean_rank"], row["map_at_10"], row["requests"])
+    return report
 
 
 def mean_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
