@@ -33,6 +33,6 @@ def fanout_join(
         return big.join(F.broadcast(small), on=cond, how="inner")
     buckets = salt_buckets or max(2, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     cond = [salted_big[b] == salted_small[s] for b, s in on] + [salted_big["_salt"] == salted_small["_salt"]]
     return salted_big.join(salted_small, on=cond, how="inner").drop(salted_big["_salt"]).drop(salted_small["_salt"])

@@ -233,3 +233,16 @@ def test_correlations(spark):
     assert len(got) == 28 * 27 // 2
     assert math.isclose(got[("user_likes_count", "user_posts_count")], 1.0)
     assert got[("user_age", "user_posts_count")] is None
+
+
+def test_fanout_join_salted_equals_broadcast(spark):
+    from feedrank.operators.fanout import fanout_join
+
+    # Made-up requests and a per-date post pool; the salted path must give the same pairs.
+    big = spark.createDataFrame([(f"u{i}", i % 3) for i in range(50)], "user string, d int")
+    small = spark.createDataFrame([(d, f"p{d}{j}") for d in range(3) for j in range(4)], "day int, post string")
+    broadcast = fanout_join(big, small, [("d", "day")], max_broadcast_rows=100)
+    salted = fanout_join(big, small, [("d", "day")], max_broadcast_rows=0, salt_buckets=5)
+    assert salted.columns == broadcast.columns
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
+    assert salted.count() == 50 * 4
