@@ -18,6 +18,7 @@ from feedrank.plans.popularity import post_popularity_table, user_post_popularit
 from feedrank.schema import (
     AFFINITY_FEATURES,
     FEATURE_COLUMNS,
+    FEATURE_GROUPS,
     KEY,
     LABEL,
     POST,
@@ -62,6 +63,21 @@ def wide_features(log: DataFrame, keep_label: bool = False) -> DataFrame:
     return joined.select(*KEY, *FEATURE_COLUMNS, *([LABEL] if keep_label else []))
 
 
+def select_feature_groups(features: DataFrame, groups: list[str]) -> DataFrame:
+    """KEY plus the columns of the chosen groups, in registry order; names starting '__' are left out."""
+    wanted = {c for g in groups for c in FEATURE_GROUPS[g] if not c.startswith("__")}
+    return features.select(*KEY, *[c for c in FEATURE_COLUMNS if c in wanted])
+
+
+# Feature groups as table-to-table functions of the deduplicated log, by name.
+FEATURE_BUILDERS = {
+    "base_features": lambda log: base_features(log),
+    "extra_features": lambda log: extra_features(log),
+    "post_popularity": lambda log: post_popularity_table(log),
+    "user_post_popularity": lambda log: user_post_popularity_table(log),
+}
+
+
 def build_features(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the eight feature-group tables and the wide feature table; return the wide table.
 

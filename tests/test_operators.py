@@ -246,3 +246,29 @@ def test_fanout_join_salted_equals_broadcast(spark):
     assert salted.columns == broadcast.columns
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
     assert salted.count() == 50 * 4
+
+
+def test_read_gzip_tracker_files(spark, tmp_path):
+    import gzip
+    import json as _json
+
+    from feedrank.sources.tracker_json import classify, read_tracker_files, typed_rows
+
+    # A made-up delivered file: one usable line and one truncated line.
+    path = tmp_path / "events-000.json.gzip"
+    good = {"trackable_id": "p", "user_id": "u", "tracker_created_at": "2023-01-28 09:12:33", "has_been_opened": False}
+    with gzip.open(path, "wt") as f:
+        f.write(_json.dumps(good) + "\n" + '{"trackable_id": "p"\n')
+    lines = read_tracker_files(spark, str(path))
+    reasons = sorted(r["reason"] for r in classify(lines).collect())
+    assert reasons == ["not_json", "valid"]
+    assert typed_rows(classify(lines), ["line_id"]).count() == 1
+
+
+def test_select_feature_groups(spark):
+    from feedrank.plans.features import select_feature_groups
+    from feedrank.schema import FEATURE_COLUMNS, KEY
+
+    wide = spark.createDataFrame([tuple([None] * (3 + len(FEATURE_COLUMNS)))], ", ".join(f"{c} string" for c in KEY + FEATURE_COLUMNS))
+    picked = select_feature_groups(wide, ["post_popularity"])
+    assert picked.columns[:3] == KEY and len(picked.columns) == 3 + 9
