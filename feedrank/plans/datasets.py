@@ -220,7 +220,7 @@ def test_filter_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_reduction(load_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 _TRAIN = sql.between("tracker_created_at", DATES.train_start, DATES.train_end)
 _EVAL = sql.between("tracker_created_at", DATES.eval_start, DATES.eval_end)
 

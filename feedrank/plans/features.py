@@ -114,7 +114,7 @@ def children_age_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return children_years(load_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 CHILDREN_YEARS_SQL = f"""WITH {sql.LOG_CTE}
 SELECT trackable_id, user_id, tracker_created_at, user_children_age_month,
   list_transform(user_children_age_month, lambda m: CAST(floor(m / 12) AS DOUBLE)) AS user_children_age_year FROM log"""

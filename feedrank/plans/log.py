@@ -136,7 +136,7 @@ def write_log_by_day(spark: SparkSession, tables_dir: str, output_root: str | No
     return partition_report(spark.read.parquet(path))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 FIRST_LINE_PER_KEY_SQL = f"WITH {sql.LOG_CTE} SELECT * FROM log"
 
 TIME_ORDERED_POSITIONS_SQL = f"""WITH {sql.LOG_CTE}

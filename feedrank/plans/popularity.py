@@ -138,7 +138,7 @@ def incremental_daily_popularity(
     return stored.where(F.col("event_date") == F.to_date(F.lit(day[:10]))).drop("event_date")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 POST_TRAILING_COUNTS_SQL = f"""WITH {sql.LOG_CTE}, {sql.popularity_cte("pop", "post", [POST])}
 SELECT * FROM pop"""
 

@@ -395,7 +395,7 @@ def latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_posts(load_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 def _ctr_sql(by: str, where: str = "true", source: str = "log") -> str:
     return f"""WITH {sql.LOG_CTE}, src AS (SELECT *, {sql.AFFINITY_COLUMNS} FROM {source})
 SELECT {by}, count(*) AS views, count(*) FILTER (WHERE has_been_opened) AS clicks,

@@ -357,7 +357,7 @@ def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 _RANKED = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}, {sql.scored_cte("candidate_features")},
 ranked AS (
   SELECT *, round(score, 9) AS rscore,

@@ -1,4 +1,4 @@
-"""Building blocks for the DuckDB reference SQL that states what the jobs return.
+"""Building blocks for the DuckDB SQL that states what the jobs return.
 
 The statements run over views named after the stored tables (feed_impressions,
 impression_lines, click_model_weights).  Dates and day arithmetic use epoch microseconds so

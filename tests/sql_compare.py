@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Row-set comparison of a Spark result with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

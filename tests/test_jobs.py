@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions, round trips or laws."""
+"""Jobs without DuckDB SQL, checked against brute-force versions, round trips or laws."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every job with DuckDB SQL beside it returns the same rows as that SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from feedrank.plans import datasets, features, log, popularity, profiling, ranking
-from tests.oracle_compare import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 CASES = {
     "dedup_impressions": (log.dedup_impressions, log.FIRST_LINE_PER_KEY_SQL),
@@ -66,6 +66,6 @@ def con(sf01):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01, con, name):
+def test_matches_duckdb_sql(spark, sf01, con, name):
     job, query = CASES[name]
     assert_same(job(spark, sf01), con, query)
