@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedrank.plans import datasets, features, log, popularity, profiling, ranking
+from feedrank.plans import datasets, features, log, popularity, profiling, ranking, training
 from tests.sql_compare import assert_same, duck
 
 CASES = {
@@ -48,6 +48,10 @@ CASES = {
     "asof_user_features": (ranking.asof_user_features, ranking.ASOF_USER_SQL),
     "asof_post_features": (ranking.asof_post_features, ranking.ASOF_POST_SQL),
     "asof_user_post_features": (ranking.asof_user_post_features, ranking.ASOF_USER_POST_SQL),
+    "training_examples": (training.training_examples, training.EXAMPLES_SQL),
+    "standardize_features": (training.standardize_features, training.STANDARDIZED_SQL),
+    "score_eval_rows": (training.score_eval_rows, training.EVAL_SCORES_SQL),
+    "validation_log_loss": (training.validation_log_loss, training.EVAL_LOSS_SQL),
     "make_predictions": (ranking.make_predictions, ranking.MODEL_PREDICTIONS_SQL),
     "top_k_posts": (ranking.top_k_posts, ranking.MODEL_TOP_TEN_SQL),
     "mean_rank": (ranking.mean_rank, ranking.MODEL_MEAN_RANK_SQL),
