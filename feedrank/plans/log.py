@@ -155,3 +155,7 @@ SELECT {sql.utc_date("tracker_created_at")} AS event_date, count(*) AS rows,
   count(*) FILTER (WHERE has_been_opened) AS opened, count(DISTINCT user_id) AS users,
   count(DISTINCT trackable_id) AS posts
 FROM log GROUP BY ALL"""
+
+TIDY_SQL = f"""WITH {sql.LOG_CTE}
+SELECT {", ".join(sorted(c for c in TRACKER_COLUMNS if c not in {LABEL, "author_maternity_stage", "direct_reports_count"}))},
+  has_been_opened FROM log"""

@@ -488,3 +488,11 @@ PAIR_CORRELATIONS_SQL = f"""WITH {sql.LOG_CTE}, v AS (SELECT {", ".join(f"CAST({
     for i, a in enumerate(_CORR_COLUMNS)
     for b in _CORR_COLUMNS[:i]
 )
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS column, count(*) FILTER (WHERE {n} IS NULL) AS nulls, count(DISTINCT {n}) AS distinct,
+  {f"min(CAST({n} AS DOUBLE))" if isinstance(t, (T.BooleanType, T.LongType, T.DoubleType)) else "NULL::DOUBLE"} AS min_value,
+  {f"max(CAST({n} AS DOUBLE))" if isinstance(t, (T.BooleanType, T.LongType, T.DoubleType)) else "NULL::DOUBLE"} AS max_value
+FROM feed_impressions"""
+    for n, t in TRACKER_FIELDS
+)

@@ -40,6 +40,8 @@ CASES = {
     "children_count_check": (profiling.children_count_check, profiling.CHILDREN_MISMATCH_SQL),
     "invalid_value_report": (profiling.invalid_value_report, profiling.RULE_VIOLATIONS_SQL),
     "correlation_matrix": (profiling.correlation_matrix, profiling.PAIR_CORRELATIONS_SQL),
+    "column_profile": (profiling.column_profile, profiling.COLUMN_PROFILE_SQL),
+    "tidy_columns": (log.tidy_columns, log.TIDY_SQL),
     "latest_user_state": (profiling.latest_user_state, profiling.LATEST_USER_SQL),
     "latest_post_state": (profiling.latest_post_state, profiling.LATEST_POST_SQL),
     "request_size_distribution": (ranking.request_size_distribution, ranking.REQUEST_SIZES_SQL),
@@ -73,3 +75,8 @@ def con(sf01):
 def test_matches_duckdb_sql(spark, sf01, con, name):
     job, query = CASES[name]
     assert_same(job(spark, sf01), con, query)
+
+
+def test_tidy_column_order(spark, sf01):
+    cols = log.tidy_columns(spark, sf01).columns
+    assert cols[-1] == "has_been_opened" and cols[:-1] == sorted(cols[:-1]) and len(cols) == 37
