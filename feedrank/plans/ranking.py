@@ -196,6 +196,38 @@ def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(*KEY, "score", "rank", LABEL)
 
 
+def feature_staleness(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
+    """How old the as-of matched row is at request time, per lookup (viewer, post, viewer-post).
+
+    One row per lookup: candidates, matched (candidates with a row at or before the request),
+    and the mean, approximate median and maximum age in hours of the matched row.
+    """
+    cands = request_candidates(log, dates)
+    lookups = []
+    for name, by in (("user", [USER]), ("post", [POST]), ("user_post", [POST, USER])):
+        right = log.select(*by, TIME, F.col(TIME).alias("matched_at"))
+        points = cands.select(*by, TIME).distinct()
+        found = _lookup(points, right, by, ["matched_at"], [])
+        ages = cands.join(found, on=[*by, TIME], how="left").select(
+            F.lit(name).alias("lookup"),
+            ((F.unix_micros(TIME) - F.unix_micros("matched_at")) / F.lit(3_600_000_000)).alias("age_hours"),
+        )
+        lookups.append(ages)
+    ages = lookups[0].unionByName(lookups[1]).unionByName(lookups[2])
+    return ages.groupBy("lookup").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count("age_hours").alias("matched"),
+        F.avg("age_hours").alias("mean_age_hours"),
+        F.percentile_approx("age_hours", 0.5, 10_000).alias("median_age_hours"),
+        F.max("age_hours").alias("max_age_hours"),
+    )
+
+
+def feature_staleness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the impression each candidate's as-of features come from, per lookup."""
+    return feature_staleness(load_log(spark, tables_dir, stored=True))
+
+
 # ---------------------------------------------------------------- metrics
 
 

@@ -221,3 +221,14 @@ def test_validation_loss_matches_scores(spark, sf001):
     got = training.validation_log_loss(spark, sf001).first()
     assert got["eval_rows"] == len(scores) and math.isclose(got["log_loss"], expected, rel_tol=1e-9)
     assert model.features == tuple(MODEL_FEATURES)
+
+
+def test_feature_staleness_matches_lookups(spark, sf001):
+    rows = {r["lookup"]: r for r in ranking.feature_staleness_report(spark, sf001).collect()}
+    cands = ranking.request_candidates(log.load_log(spark, sf001))
+    n = cands.count()
+    assert set(rows) == {"user", "post", "user_post"}
+    assert all(r["candidates"] == n and r["matched"] <= n for r in rows.values())
+    # The request itself is a log row of the viewer at the request time, so the viewer always matches.
+    assert rows["user"]["matched"] == n and rows["user"]["median_age_hours"] == 0
+    assert all(r["max_age_hours"] is None or r["max_age_hours"] >= 0 for r in rows.values())
