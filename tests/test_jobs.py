@@ -7,11 +7,9 @@ import math
 import re
 from datetime import datetime
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
-from feedrank.plans import datasets, ingest, log, popularity, profiling, ranking, training
+from feedrank.plans import ingest, log, popularity, profiling, ranking, training
 from feedrank.plans.model import ClickModel
 from feedrank.schema import KEY, MODEL_FEATURES
 from feedrank.sources.tables import read_impressions, read_lines
