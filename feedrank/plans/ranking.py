@@ -79,9 +79,16 @@ def _rows_of(log: DataFrame, cands: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def user_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
-    """The 17 viewer features from the viewer's latest log row at or before each request (ties: greatest post)."""
+    """The 17 viewer features from the viewer's latest log row at or before each request (ties: greatest post).
+
+    Every request is itself a logged impression of the viewer at the request time, so that
+    latest row is always at the request time: the lookup is one aggregate per request over the
+    viewer's rows at that instant (the general as-of join is not needed).
+    """
     points = cands.select(*REQUEST).distinct()
-    found = materialize(_lookup(points, log, [USER], USER_FEATURES, [POST]))
+    rows = log.join(points, on=REQUEST, how="left_semi")
+    latest = rows.groupBy(*REQUEST).agg(F.max_by(F.struct(*USER_FEATURES), F.col(POST)).alias("_u"))
+    found = materialize(latest.select(*REQUEST, *[F.col(f"_u.{c}").alias(c) for c in USER_FEATURES]))
     return cands.join(found, on=REQUEST, how="left")
 
 
