@@ -230,3 +230,23 @@ def test_feature_staleness_matches_lookups(spark, sf001):
     # The request itself is a log row of the viewer at the request time, so the viewer always matches.
     assert rows["user"]["matched"] == n and rows["user"]["median_age_hours"] == 0
     assert all(r["max_age_hours"] is None or r["max_age_hours"] >= 0 for r in rows.values())
+
+
+def test_request_ranks_sum_to_triangle_numbers(spark, sf001):
+    ranked = ranking.rank_candidates(spark, sf001)
+    per_request = ranked.groupBy("user_id", "tracker_created_at").agg(F.count("*").alias("n"), F.sum("rank").alias("s")).collect()
+    assert per_request and all(math.isclose(r["s"], r["n"] * (r["n"] + 1) / 2) for r in per_request)
+
+
+def test_lookups_keep_every_candidate(spark, sf001):
+    n = ranking.request_candidates(log.load_log(spark, sf001)).count()
+    for job in (ranking.asof_user_features, ranking.asof_post_features, ranking.asof_user_post_features):
+        out = job(spark, sf001)
+        assert out.count() == n and out.select("trackable_id", "user_id", "tracker_created_at").distinct().count() == n
+
+
+def test_popularity_does_not_depend_on_partitioning(spark, sf001):
+    base = log.load_log(spark, sf001)
+    a = popularity.post_popularity_table(base)
+    b = popularity.post_popularity_table(base.repartition(13, "user_id"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from feedrank.plans import datasets, features, log, popularity, profiling, ranking, training
@@ -80,3 +82,22 @@ def test_matches_duckdb_sql(spark, sf01, con, name):
 def test_tidy_column_order(spark, sf01):
     cols = log.tidy_columns(spark, sf01).columns
     assert cols[-1] == "has_been_opened" and cols[:-1] == sorted(cols[:-1]) and len(cols) == 37
+
+
+# Jobs most exposed to nulls, empty lists, odd spellings and repeated keys, checked again on the
+# small table copy that holds them.
+NULL_SENSITIVE = [
+    "dedup_impressions", "children_age_years", "children_count_check", "ctr_by_platform_day",
+    "ctr_by_affinity", "column_profile", "invalid_value_report", "latest_user_state", "correlation_matrix",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duck(os.path.join(data_root, "odd"))
+
+
+@pytest.mark.parametrize("name", NULL_SENSITIVE)
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, odd_con, name):
+    job, query = CASES[name]
+    assert_same(job(spark, os.path.join(data_root, "odd")), odd_con, query)
