@@ -49,7 +49,7 @@ class ClickModel:
         return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.to_table(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> ClickModel:

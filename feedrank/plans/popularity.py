@@ -31,8 +31,8 @@ from feedrank.schema import (
     WINDOWS,
     popularity_columns,
 )
-from feedrank.session import output_dir
-from feedrank.sources.sinks import replace_partitions
+from feedrank.session import new_run_id, table_dir
+from feedrank.sources.sinks import append_version, read_latest
 
 
 def _window_micros(windows: Mapping[str, int]) -> dict[str, int]:
@@ -130,11 +130,16 @@ def day_popularity(log: DataFrame, day: str, windows: Mapping[str, int] = WINDOW
 def incremental_daily_popularity(
     spark: SparkSession, tables_dir: str, day: str = "2023-01-31", output_root: str | None = None
 ) -> DataFrame:
-    """Compute one day's post popularity rows and replace that day in the stored popularity table."""
-    path = output_dir(spark, "post_popularity_by_day", output_root)
+    """Compute one day's post popularity rows and make them day D of the stored popularity table.
+
+    The stored table is partitioned by event_date and version; each run appends a new version
+    of day D and readers take the newest version of every day, so a rerun replaces D without
+    duplicating it and nothing stored is deleted.
+    """
+    path = table_dir(spark, "post_popularity_by_day", output_root)
     rows = day_popularity(load_log(spark, tables_dir), day)
-    replace_partitions(rows.withColumn("event_date", utc_date(TIME)), path, ["event_date"])
-    stored = spark.read.parquet(path)
+    append_version(rows.withColumn("event_date", utc_date(TIME)), path, ["event_date"], new_run_id())
+    stored = read_latest(spark, path, ["event_date"])
     return stored.where(F.col("event_date") == F.to_date(F.lit(day[:10]))).drop("event_date")
 
 

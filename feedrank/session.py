@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -35,10 +36,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def output_dir(spark: SparkSession, job: str, output_root: str | None = None) -> str:
-    """Folder for a job's written tables: output_root/job, or under the shared checkpoint folder."""
+def new_run_id() -> str:
+    """A unique, time-ordered id for one run of a job (sorts by start time)."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def table_dir(spark: SparkSession, name: str, output_root: str | None = None) -> str:
+    """Folder of a long-lived table: output_root/name, or under the shared checkpoint folder."""
     base = output_root.rstrip("/") if output_root else f"{checkpoint_root(spark)}/feedrank-tables"
-    return f"{base}/{job}"
+    return f"{base}/{name}"
+
+
+def output_dir(spark: SparkSession, job: str, output_root: str | None = None) -> str:
+    """A fresh folder for one run of a job, <table_dir>/run=<run id>.
+
+    Every run writes into a folder that did not exist before, so no earlier output is ever
+    replaced or removed; the newest run folder holds the current result.
+    """
+    return f"{table_dir(spark, job, output_root)}/run={new_run_id()}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

@@ -1,29 +1,44 @@
-"""Writers.  Every table is Parquet; a rerun replaces what the same job wrote before."""
+"""Writers.  Nothing is ever overwritten or deleted: new tables go to fresh folders, and
+long-lived tables grow by appending versioned partitions that readers resolve to the latest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite the table at path, optionally partitioned by the given columns."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table at path, optionally partitioned; fails if path already holds one."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in df, leaving the others in place."""
+def append_version(df: DataFrame, path: str, partition_by: list[str], version: str) -> None:
+    """Append df as a new version of the partitions it holds (partitioned by partition_by, then version).
+
+    Versions must sort in write order (run ids and attempt ids do); earlier versions stay on
+    storage and are hidden by ``read_latest``.
+    """
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        df.withColumn(VERSION, F.lit(version))
+        .write.mode("append")
+        .partitionBy(*partition_by, VERSION)
         .parquet(path)
     )
 
 
+def read_latest(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
+    """The rows of the newest version of each partition of a versioned table."""
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+    return stored.join(latest, on=[*partition_by, VERSION], how="inner").drop(VERSION)
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write df and return the written table, which cuts the lineage for the steps after it."""
+    """Write df as a new table and return the written table, which cuts the lineage for later steps."""
     write_table(df, path, partition_by)
     return spark.read.parquet(path)

@@ -1,8 +1,8 @@
 """Live aggregates updated by the ingest stream: hourly click-through rate and post popularity.
 
 Both are callbacks of ``IngestBatches``: they see only the impressions a batch newly stored
-(each KEY once, from its first-arrived line) and write their own rows under the batch id, so
-a replayed batch rewrites the same partitions.
+(each KEY once, from its first-arrived line) and append their rows as a new attempt of the
+batch id; readers take the newest attempt, so a replayed batch gives the same result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feedrank.functions.time import hour_start, instant_micros, micros, utc_date
 from feedrank.operators.trailing import trailing_counts
 from feedrank.schema import DAY_MICROS, KEY, LABEL, POST, TIME, WINDOWS
-from feedrank.sources.sinks import replace_partitions
+from feedrank.session import new_run_id
+from feedrank.sources.sinks import append_version, read_latest
 from feedrank.streaming.ingest import IngestBatches, _exists, read_line_stream, run_ingest
 
 LATENESS_DAYS = 10
@@ -34,7 +35,7 @@ class HourlyCtr:
     def watermark(self, spark: SparkSession, batch_id: int):
         if not _exists(spark, self.progress):
             return None
-        row = spark.read.parquet(self.progress).where(F.col("batch_id") < batch_id).agg(F.max("max_micros")).first()
+        row = read_latest(spark, self.progress, ["batch_id"]).where(F.col("batch_id") < batch_id).agg(F.max("max_micros")).first()
         return None if row[0] is None else row[0] - self.lateness
 
     def __call__(self, new: DataFrame, batch_id: int, handler: IngestBatches) -> None:
@@ -44,12 +45,13 @@ class HourlyCtr:
         counts = rows.groupBy(hour_start(TIME).alias("window_start")).agg(
             F.count(F.lit(1)).alias("views"), F.count_if(F.col(LABEL)).alias("clicks")
         )
-        replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
+        attempt = new_run_id()
+        append_version(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], attempt)
         latest = new.agg(F.max(micros(TIME)).alias("max_micros")).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(latest, self.progress, ["batch_id"])
+        append_version(latest, self.progress, ["batch_id"], attempt)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
+        rows = read_latest(spark, self.path, ["batch_id"])
         totals = rows.groupBy("window_start").agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
         return totals.select(
             "window_start",
@@ -148,10 +150,10 @@ class LivePopularity:
         for name in self.windows:
             out.append((F.col(f"_views_{name}") + F.col(f"_bv_{name}")).alias(f"views_{name}"))
             out.append((F.col(f"_clicks_{name}") + F.col(f"_bc_{name}")).alias(f"clicks_{name}"))
-        replace_partitions(rows.select(*out).withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
+        append_version(rows.select(*out).withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], new_run_id())
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        return read_latest(spark, self.path, ["batch_id"]).drop("batch_id")
 
 
 def streaming_ctr(spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:

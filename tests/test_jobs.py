@@ -96,7 +96,7 @@ def test_merge_is_idempotent_and_keeps_logged_rows(spark, sf001):
 def test_refresh_equals_full_recompute(spark, sf001, tmp_path):
     out = str(tmp_path / "refresh")
     refreshed = ingest.refresh_popularity_after_merge(spark, sf001, out)
-    merged = spark.read.parquet(f"{out}/popularity_refresh/merged_log")
+    merged = ingest.merge_lines(read_impressions(spark, sf001), ingest.parsed_lines(read_lines(spark, sf001)))
     full = popularity.post_popularity_table(merged)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
     expected = sorted(map(tuple, full.collect()))
@@ -115,7 +115,9 @@ def test_incremental_day_is_idempotent(spark, sf001, tmp_path):
 def test_log_by_day_round_trip(spark, sf001, tmp_path):
     out = str(tmp_path / "byday")
     report = log.write_log_by_day(spark, sf001, out)
-    stored = spark.read.parquet(f"{out}/log_by_day").drop("event_date")
+    runs = sorted((tmp_path / "byday" / "log_by_day").glob("run=*"))
+    assert len(runs) == 1
+    stored = spark.read.parquet(str(runs[0])).drop("event_date")
     dedup = log.dedup_impressions(spark, sf001)
     assert stored.exceptAll(dedup).count() == 0 and dedup.exceptAll(stored).count() == 0
     assert sum(r["rows"] for r in report.collect()) == dedup.count()
