@@ -31,9 +31,15 @@ def append_version(df: DataFrame, path: str, partition_by: list[str], version: s
     )
 
 
-def read_latest(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
-    """The rows of the newest version of each partition of a versioned table."""
+def read_latest(spark: SparkSession, path: str, partition_by: list[str], where=None) -> DataFrame:
+    """The rows of the newest version of each partition of a versioned table.
+
+    ``where`` (a condition on partition columns) is applied before versions are resolved, so
+    only the matching partitions are listed and read.
+    """
     stored = spark.read.parquet(path)
+    if where is not None:
+        stored = stored.where(where)
     latest = stored.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
     return stored.join(latest, on=[*partition_by, VERSION], how="inner").drop(VERSION)
 

@@ -7,6 +7,8 @@ batch id; readers take the newest attempt, so a replayed batch gives the same re
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,13 +134,12 @@ class LivePopularity:
         bounds = new.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
         if bounds["lo"] is None:
             return
-        earlier = handler.earlier_log(spark, batch_id)
+        first_day = bounds["lo"] - timedelta(days=self.longest_days + 1)
+        days = [first_day + timedelta(days=i) for i in range((bounds["hi"] - first_day).days + 1)]
+        earlier = handler.earlier_log(spark, batch_id, days)
         events = new.select(POST, TIME, LABEL, F.lit(0).alias("_w"))
         if earlier is not None:
-            history = earlier.where(
-                (F.col("event_date") >= F.date_sub(F.lit(bounds["lo"]), self.longest_days + 1))
-                & (F.col("event_date") <= F.lit(bounds["hi"]))
-            ).join(new.select(POST).distinct(), on=POST, how="left_semi")
+            history = earlier.join(new.select(POST).distinct(), on=POST, how="left_semi")
             events = events.unionByName(history.select(POST, TIME, LABEL, F.lit(1).alias("_w")))
         hist = trailing_counts(events, [POST], TIME, LABEL, self.windows, weight_col="_w")
         inner_schema = "line_id long, " + ", ".join(f"_bv_{n} long, _bc_{n} long" for n in self.windows)
