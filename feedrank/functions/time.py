@@ -42,12 +42,6 @@ def instant(value: str | date | datetime) -> Column:
     return F.timestamp_micros(F.lit(instant_micros(value)))
 
 
-def date_lit(value: str | date) -> Column:
-    if isinstance(value, str):
-        value = date.fromisoformat(value[:10])
-    return F.lit(value)
-
-
 def between_instants(col: Column | str, start, end) -> Column:
     """start <= col <= end, both ends inclusive instants."""
     c = F.col(col) if isinstance(col, str) else col

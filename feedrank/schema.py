@@ -152,10 +152,6 @@ _FEATURE_TYPES.update({c: _BOOL for c in AFFINITY_FEATURES})
 _FEATURE_TYPES.update({c: (_DBL if c.endswith("_ratio") else _LONG) for c in POST_POPULARITY + USER_POST_POPULARITY})
 
 
-def feature_type(name: str) -> T.DataType:
-    return _FEATURE_TYPES[name]
-
-
 def numeric_features(columns: list[str]) -> list[str]:
     """The model-ready subset of feature columns: everything but strings, in the given order."""
     return [c for c in columns if not isinstance(_FEATURE_TYPES[c], T.StringType)]

@@ -56,11 +56,6 @@ def output_dir(spark: SparkSession, job: str, output_root: str | None = None) ->
     return f"{table_dir(spark, job, output_root)}/run={new_run_id()}"
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, run-specific folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/feedrank-scratch/{job}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df):
     """Checkpoint df into the shared checkpoint folder and return the stored copy.
 

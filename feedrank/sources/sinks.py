@@ -42,9 +42,3 @@ def read_latest(spark: SparkSession, path: str, partition_by: list[str], where=N
         stored = stored.where(where)
     latest = stored.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
     return stored.join(latest, on=[*partition_by, VERSION], how="inner").drop(VERSION)
-
-
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write df as a new table and return the written table, which cuts the lineage for later steps."""
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
