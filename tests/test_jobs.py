@@ -252,3 +252,12 @@ def test_popularity_does_not_depend_on_partitioning(spark, sf001):
     a = popularity.post_popularity_table(base)
     b = popularity.post_popularity_table(base.repartition(13, "user_id"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fresh_model_evaluation_compares_on_same_requests(spark, sf01):
+    rows = {r["model"]: r for r in training.fresh_model_evaluation(spark, sf01).collect()}
+    stored = ranking.evaluate_predictions(spark, sf01).first()
+    assert set(rows) == {"trained", "stored"}
+    assert rows["trained"]["requests"] == rows["stored"]["requests"] == stored["requests"]
+    assert math.isclose(rows["stored"]["map_at_10"], stored["map_at_10"])
+    assert all(0 <= r["map_at_10"] <= 1 and 0 <= r["hit_rate_at_10"] <= 1 for r in rows.values())
