@@ -261,3 +261,12 @@ def test_fresh_model_evaluation_compares_on_same_requests(spark, sf01):
     assert rows["trained"]["requests"] == rows["stored"]["requests"] == stored["requests"]
     assert math.isclose(rows["stored"]["map_at_10"], stored["map_at_10"])
     assert all(0 <= r["map_at_10"] <= 1 and 0 <= r["hit_rate_at_10"] <= 1 for r in rows.values())
+
+
+def test_plans_have_no_pair_products_or_python_rows(spark, sf001):
+    jobs = [ranking.asof_user_features, ranking.asof_post_features, ranking.asof_user_post_features,
+            ranking.daily_feed_top10, popularity.post_popularity, popularity.user_post_popularity]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, (job.__name__, node)
