@@ -272,3 +272,16 @@ def test_select_feature_groups(spark):
     wide = spark.createDataFrame([tuple([None] * (3 + len(FEATURE_COLUMNS)))], ", ".join(f"{c} string" for c in KEY + FEATURE_COLUMNS))
     picked = select_feature_groups(wide, ["post_popularity"])
     assert picked.columns[:3] == KEY and len(picked.columns) == 3 + 9
+
+
+def test_versioned_tables_keep_old_versions_and_read_newest(spark, tmp_path):
+    from feedrank.session import new_run_id
+    from feedrank.sources.sinks import append_version, read_latest
+
+    path = str(tmp_path / "versioned")
+    first, second = new_run_id(), new_run_id()
+    assert first < second
+    append_version(spark.createDataFrame([("a", 1), ("b", 1)], "part string, v int"), path, ["part"], first)
+    append_version(spark.createDataFrame([("a", 2)], "part string, v int"), path, ["part"], second)
+    assert sorted(map(tuple, read_latest(spark, path, ["part"]).select("part", "v").collect())) == [("a", 2), ("b", 1)]
+    assert spark.read.parquet(path).count() == 3
