@@ -1,9 +1,8 @@
-"""A join on a low-cardinality key where one side is a modest per-key set.
+"""A join on a low-cardinality key that gives every row on one side a whole set of the other.
 
-Candidate generation joins every request of a day to every post of the previous day.  The
-join key (a date) has few values, so a plain shuffle join would put a whole day in one task.
-The small side is broadcast when its row count is proven below a bound; above it both sides
-are salted so each day is spread over many tasks.
+Candidate generation joins every request of a day to every post of the previous day.  The join
+key (a date) has few values, so a plain shuffle join would put a whole day in one task.  Both
+sides are salted instead: each day is spread over as many tasks as the session shuffles into.
 """
 
 from __future__ import annotations
@@ -11,28 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def fanout_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[tuple[str, str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int | None = None,
-) -> DataFrame:
+def fanout_join(big: DataFrame, small: DataFrame, on: list[tuple[str, str]], salts: int | None = None) -> DataFrame:
     """Inner join ``big`` to ``small`` on pairs (big column, small column).
 
-    ``small`` is counted first; at or under ``max_broadcast_rows`` it is broadcast.  Otherwise
-    each big row gets a salt from a hash of its columns and small rows are replicated once per
-    salt value, which bounds the rows any one task produces.
+    Each big row gets a salt from a hash of its columns, and small rows come once per salt, so no
+    task holds more than its share of a day.
     """
-    cond = [big[b] == small[s] for b, s in on]
-    n_small = small.count()
-    if n_small <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on=cond, how="inner")
-    buckets = salt_buckets or max(2, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    cond = [salted_big[b] == salted_small[s] for b, s in on] + [salted_big["_salt"] == salted_small["_salt"]]
-    return salted_big.join(salted_small, on=cond, how="inner").drop(salted_big["_salt"]).drop(salted_small["_salt"])
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    right = small.withColumn("_salt_of", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    same = [left[b] == right[s] for b, s in on] + [left["_salt"] == right["_salt_of"]]
+    return left.join(right, on=same, how="inner").drop("_salt", "_salt_of")

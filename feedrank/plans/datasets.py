@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrank import sql
 from feedrank.functions.time import between_instants, creation_date, from_yesterday, instant, utc_date
-from feedrank.operators.fanout import DEFAULT_BROADCAST_ROWS, fanout_join
+from feedrank.operators.fanout import fanout_join
 from feedrank.plans.log import load_log
 from feedrank.schema import KEY, LABEL, POST, TIME, USER
 from feedrank.session import output_dir
@@ -79,15 +79,13 @@ def daily_post_pool(pool: DataFrame) -> DataFrame:
     return pool.where(F.col("creation_date").isNotNull()).select("creation_date", POST).distinct()
 
 
-def negative_rows(
-    pos: DataFrame, pool_posts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def negative_rows(pos: DataFrame, pool_posts: DataFrame) -> DataFrame:
     """For each positive, one unopened row per pool post created the day before the positive's date.
 
     The positive's own post is included and two positives of one request emit the set twice.
     """
     left = pos.select(F.col(USER), F.col(TIME), F.date_sub(utc_date(TIME), 1).alias("_cand_date"))
-    joined = fanout_join(left, pool_posts, [("_cand_date", "creation_date")], max_broadcast_rows)
+    joined = fanout_join(left, pool_posts, [("_cand_date", "creation_date")])
     return joined.select(F.col(POST), F.col(USER), F.col(TIME), F.lit(False).alias(LABEL))
 
 
@@ -198,15 +196,20 @@ def pruning_impact(spark: SparkSession, tables_dir: str, dates: SplitDates = DAT
 
 def filter_reduction(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     """Pool size, opened pool rows, positives, test rows and pool rows per positive, in one row."""
-    pool = pool_rows(log, dates).select(F.lit(True).alias("_pool"), LABEL, "from_yesterday")
-    tests = test_rows(log, dates).select(F.lit(False).alias("_pool"), LABEL, F.lit(None).cast("boolean").alias("from_yesterday"))
-    stats = pool.unionByName(tests).agg(
-        F.count_if(F.col("_pool")).alias("pool_rows"),
-        F.count_if(F.col("_pool") & F.col(LABEL)).alias("opened_pool_rows"),
-        F.count_if(F.col("_pool") & F.col(LABEL) & F.col("from_yesterday")).alias("positives"),
-        F.count_if(~F.col("_pool")).alias("test_rows"),
+    pool = pool_rows(log, dates)
+    tested = positives(pool).where(F.col(TIME) >= instant(dates.test_start))
+    by_day = tested.groupBy(F.date_sub(utc_date(TIME), 1).alias("creation_date")).agg(F.count(F.lit(1)).alias("_positives"))
+    posts = daily_post_pool(pool).groupBy("creation_date").agg(F.count(F.lit(1)).alias("_posts"))
+    # Each positive is a test row itself, and so is every post of the day before it.
+    made = F.col("_positives") * (1 + F.coalesce("_posts", F.lit(0)))
+    tests = by_day.join(posts, on="creation_date", how="left").agg(F.coalesce(F.sum(made), F.lit(0)).alias("test_rows"))
+    stats = pool.agg(
+        F.count(F.lit(1)).alias("pool_rows"),
+        F.count_if(LABEL).alias("opened_pool_rows"),
+        F.count_if(F.col(LABEL) & F.col("from_yesterday")).alias("positives"),
     )
-    return stats.select(
+    return stats.join(tests).select(  # one row each
+
         "pool_rows",
         "opened_pool_rows",
         "positives",

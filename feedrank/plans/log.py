@@ -14,11 +14,15 @@ from feedrank.functions.time import utc_date
 from feedrank import sql
 from feedrank.operators.dedup import keep_first
 from feedrank.schema import KEY, LABEL, LOG_COLUMNS, POST, SEQ, TIME, TRACKER_COLUMNS, USER
-from feedrank.session import ensure_checkpoint_dir, materialize, output_dir
+from feedrank.session import ensure_checkpoint_dir, output_dir
 from feedrank.sources.sinks import write_table
 from feedrank.sources.tables import read_impressions
 
 
+#: Files that a stored day is spread over.
+FILES_PER_DAY = 4
+
+
 def deduplicated_log(raw: DataFrame) -> DataFrame:
     """One row per KEY: the line with the smallest ingest_seq, all 40 columns unchanged."""
     return keep_first(raw, KEY, [SEQ]).select(*LOG_COLUMNS)
@@ -27,10 +31,15 @@ def deduplicated_log(raw: DataFrame) -> DataFrame:
 def load_log(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
     """The deduplicated log read from <tables_dir>/feed_impressions.parquet.
 
-    ``stored=True`` checkpoints it first, for jobs that read the log in several branches.
+    ``stored=True`` writes it as Parquet first, for jobs that read the log in several branches:
+    each branch then reads only its own columns and the row groups its filters leave.
     """
     log = deduplicated_log(read_impressions(spark, tables_dir))
-    return materialize(log) if stored else log
+    if not stored:
+        return log
+    path = output_dir(spark, "deduplicated_log")
+    write_table(log, path)
+    return spark.read.parquet(path)
 
 
 def dedup_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +124,12 @@ def user_post_history(spark: SparkSession, tables_dir: str, user: str | None = N
 
 
 def write_by_day(log: DataFrame, path: str) -> None:
-    """Store the log partitioned by event_date (UTC date of the impression); a rerun overwrites."""
-    write_table(log.withColumn("event_date", utc_date(TIME)), path, ["event_date"])
+    """Store the log partitioned by event_date (UTC date of the impression), in a new folder.
+
+    Each day is written by a few tasks, which keeps its files few and large.
+    """
+    dated = log.withColumn("event_date", utc_date(TIME))
+    write_table(dated.repartition("event_date", F.pmod(F.xxhash64(*KEY), F.lit(FILES_PER_DAY))), path, ["event_date"])
 
 
 def partition_report(stored: DataFrame) -> DataFrame:

@@ -134,12 +134,14 @@ def incremental_daily_popularity(
 
     The stored table is partitioned by event_date and version; each run appends a new version
     of day D and readers take the newest version of every day, so a rerun replaces D without
-    duplicating it and nothing stored is deleted.
+    duplicating it and nothing stored is deleted.  A day without rows replaces its earlier rows too.
     """
     path = table_dir(spark, "post_popularity_by_day", output_root)
     rows = day_popularity(load_log(spark, tables_dir), day)
-    append_version(rows.withColumn("event_date", utc_date(TIME)), path, ["event_date"], new_run_id())
-    stored = read_latest(spark, path, ["event_date"])
+    rows = rows.withColumn("event_date", utc_date(TIME))
+    replaced = spark.range(1).select(F.to_date(F.lit(day[:10])).alias("event_date"))
+    append_version(rows, path, ["event_date"], new_run_id(), replaced)
+    stored = read_latest(spark, path, ["event_date"], schema=rows.withColumn("version", F.lit("")).schema)
     return stored.where(F.col("event_date") == F.to_date(F.lit(day[:10]))).drop("event_date")
 
 

@@ -345,7 +345,7 @@ def roc_auc(scored: DataFrame, score: str = "_rscore", resolution: int = 1_000_0
     return joined.agg(
         F.sum("_pos").cast("long").alias("positives"),
         F.sum("_neg").cast("long").alias("negatives"),
-        F.try_divide(F.sum(wins), (F.sum("_pos") * F.sum("_neg")).cast("double")).alias("auc"),
+        F.try_divide(F.sum(wins), F.sum("_pos").cast("double") * F.sum("_neg").cast("double")).alias("auc"),
     )
 
 
@@ -354,14 +354,18 @@ def roc_auc_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roc_auc(_stored_or_scored(spark, tables_dir))
 
 
-def request_sizes(cands: DataFrame) -> DataFrame:
-    sizes = cands.groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("candidates"))
-    return sizes.groupBy("candidates").agg(F.count(F.lit(1)).alias("requests"))
+def request_sizes(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
+    """Requests per number of candidates: each request has all pool posts of the day before it."""
+    pool = pool_rows(log, dates)
+    requests = positives(pool).where(F.col(TIME) >= instant(dates.test_start)).select(*REQUEST).distinct()
+    by_day = requests.groupBy(F.date_sub(utc_date(TIME), 1).alias("creation_date")).agg(F.count(F.lit(1)).alias("_requests"))
+    posts = daily_post_pool(pool).groupBy("creation_date").agg(F.count(F.lit(1)).alias("candidates"))
+    return by_day.join(posts, on="creation_date").groupBy("candidates").agg(F.sum("_requests").alias("requests"))
 
 
 def request_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many test requests have each number of candidates."""
-    return request_sizes(request_candidates(load_log(spark, tables_dir, stored=True)))
+    return request_sizes(load_log(spark, tables_dir))
 
 
 def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Writers.  Nothing is ever overwritten or deleted: new tables go to fresh folders, and
-long-lived tables grow by appending versioned partitions that readers resolve to the latest."""
+long-lived tables grow by appending versioned partitions that readers resolve to the latest.
+
+Which versions exist is kept in a small table beside the data, written after it.  A version
+thus counts only once it is whole, and one without rows can replace one that had some.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +22,45 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def append_version(df: DataFrame, path: str, partition_by: list[str], version: str) -> None:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether path holds a Parquet table with files; storage faults are raised, not taken for a missing table."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def _versions_path(path: str) -> str:
+    return f"{path.rstrip('/')}.versions"
+
+
+def append_version(df: DataFrame, path: str, partition_by: list[str], version: str, replaced: DataFrame | None = None) -> None:
     """Append df as a new version of the partitions it holds (partitioned by partition_by, then version).
 
-    Versions must sort in write order (run ids and attempt ids do); earlier versions stay on
-    storage and are hidden by ``read_latest``.
+    ``replaced`` names partitions (their partition_by columns) that this version replaces even if
+    df has no row for them.  Versions must sort in write order (run ids and attempt ids do);
+    earlier versions stay on storage and are hidden by ``read_latest``.
     """
-    (
-        df.withColumn(VERSION, F.lit(version))
-        .write.mode("append")
-        .partitionBy(*partition_by, VERSION)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(*partition_by, VERSION).parquet(path)
+    parts = [] if replaced is None else [replaced.select(*partition_by)]
+    if table_exists(spark, path):
+        parts.append(spark.read.parquet(path).where(F.col(VERSION) == version).select(*[F.col(c).cast(df.schema[c].dataType) for c in partition_by]))
+    for part in parts:
+        part.distinct().withColumn(VERSION, F.lit(version)).coalesce(1).write.mode("append").parquet(_versions_path(path))
 
 
-def read_latest(spark: SparkSession, path: str, partition_by: list[str], where=None) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, partition_by: list[str], where=None, schema=None) -> DataFrame:
     """The rows of the newest version of each partition of a versioned table.
 
-    ``where`` (a condition on partition columns) is applied before versions are resolved, so
-    only the matching partitions are listed and read.
+    ``where`` (a condition on partition columns) limits what is listed and read.  ``schema`` lets a
+    table be read of which no version has had any rows yet.
     """
-    stored = spark.read.parquet(path)
+    stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if where is not None:
         stored = stored.where(where)
-    latest = stored.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
-    return stored.join(latest, on=[*partition_by, VERSION], how="inner").drop(VERSION)
+    latest = spark.read.parquet(_versions_path(path)).groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+    return stored.join(latest, on=[*partition_by, VERSION], how="left_semi").drop(VERSION)

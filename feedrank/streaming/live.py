@@ -7,8 +7,6 @@ batch id; readers take the newest attempt, so a replayed batch gives the same re
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from feedrank.operators.trailing import trailing_counts
 from feedrank.schema import DAY_MICROS, KEY, LABEL, POST, TIME, WINDOWS
 from feedrank.session import new_run_id
 from feedrank.sources.sinks import append_version, read_latest
-from feedrank.streaming.ingest import IngestBatches, _exists, read_line_stream, run_ingest
+from feedrank.streaming.ingest import IngestBatches, read_line_stream, run_ingest
 
 LATENESS_DAYS = 10
 
@@ -25,32 +23,20 @@ LATENESS_DAYS = 10
 class HourlyCtr:
     """Per batch: views and clicks of the new impressions per UTC hour of impression time.
 
-    An explicit event-time watermark drops impressions older than (latest impression time of
-    earlier batches - lateness); totals per hour are the sum of the batch rows.
+    Lateness is measured on each line, from its impression to its receipt, so a line with a wrong
+    future date can't make others late.  Totals per hour are the sum of the batch rows.
     """
 
     def __init__(self, root: str, lateness_days: int = LATENESS_DAYS):
         self.path = f"{root}/ctr_by_batch"
-        self.progress = f"{root}/ctr_progress"
         self.lateness = lateness_days * DAY_MICROS
 
-    def watermark(self, spark: SparkSession, batch_id: int):
-        if not _exists(spark, self.progress):
-            return None
-        row = read_latest(spark, self.progress, ["batch_id"]).where(F.col("batch_id") < batch_id).agg(F.max("max_micros")).first()
-        return None if row[0] is None else row[0] - self.lateness
-
     def __call__(self, new: DataFrame, batch_id: int, handler: IngestBatches) -> None:
-        spark = new.sparkSession
-        mark = self.watermark(spark, batch_id)
-        rows = new if mark is None else new.where(micros(TIME) >= F.lit(mark))
-        counts = rows.groupBy(hour_start(TIME).alias("window_start")).agg(
+        in_time = new.where(micros("received_at") - micros(TIME) <= F.lit(self.lateness))
+        counts = in_time.groupBy(hour_start(TIME).alias("window_start")).agg(
             F.count(F.lit(1)).alias("views"), F.count_if(F.col(LABEL)).alias("clicks")
         )
-        attempt = new_run_id()
-        append_version(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], attempt)
-        latest = new.agg(F.max(micros(TIME)).alias("max_micros")).withColumn("batch_id", F.lit(batch_id))
-        append_version(latest, self.progress, ["batch_id"], attempt)
+        append_version(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], new_run_id())
 
     def result(self, spark: SparkSession) -> DataFrame:
         rows = read_latest(spark, self.path, ["batch_id"])
@@ -131,12 +117,10 @@ class LivePopularity:
     def __call__(self, new: DataFrame, batch_id: int, handler: IngestBatches) -> None:
         spark = new.sparkSession
         new = new.select("line_id", "received_at", *KEY, LABEL, "event_date")
-        bounds = new.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
-        if bounds["lo"] is None:
+        first, last = new.agg(F.min(F.unix_date("event_date")), F.max(F.unix_date("event_date"))).first()
+        if first is None:
             return
-        first_day = bounds["lo"] - timedelta(days=self.longest_days + 1)
-        days = [first_day + timedelta(days=i) for i in range((bounds["hi"] - first_day).days + 1)]
-        earlier = handler.earlier_log(spark, batch_id, days)
+        earlier = handler.earlier_log(spark, batch_id, (first - self.longest_days - 1, last))
         events = new.select(POST, TIME, LABEL, F.lit(0).alias("_w"))
         if earlier is not None:
             history = earlier.join(new.select(POST).distinct(), on=POST, how="left_semi")

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from feedrank.plans import ingest, log, popularity, profiling, ranking, training
+from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel
 from feedrank.schema import KEY, MODEL_FEATURES
 from feedrank.sources.tables import read_impressions, read_lines
@@ -104,6 +105,35 @@ def test_refresh_equals_full_recompute(spark, sf001, tmp_path):
     assert sorted(map(tuple, rerun.collect())) == expected
 
 
+def test_refresh_follows_a_changed_log_and_rewrites_only_changed_posts(spark, sf001, tmp_path):
+    log = deduplicated_log(read_impressions(spark, sf001))
+    path = str(tmp_path / "by_post")
+    posts = [r[0] for r in log.select("trackable_id").distinct().orderBy("trackable_id").limit(2).collect()]
+    ingest.refresh_popularity(path, log)
+    # One post loses a viewer's rows, another leaves the log.
+    user = log.where(F.col("trackable_id") == posts[0]).agg(F.min("user_id")).first()[0]
+    changed = log.where(~((F.col("trackable_id") == posts[0]) & (F.col("user_id") == user)) & (F.col("trackable_id") != posts[1]))
+    ingest.refresh_popularity(path, changed)
+    versions = spark.read.parquet(f"{path}.posts").groupBy("version").count().orderBy("version").collect()
+    assert versions[1]["count"] == 2
+    newest = ingest._newest_posts(spark, f"{path}.posts").select("trackable_id", "version")
+    current = spark.read.parquet(path).join(newest, ["trackable_id", "version"], "left_semi").drop("version")
+    full = popularity.post_popularity_table(changed)
+    assert current.exceptAll(full).count() == 0 and full.exceptAll(current).count() == 0
+
+
+def test_a_day_without_rows_gives_an_empty_table(spark, sf001, tmp_path):
+    assert popularity.incremental_daily_popularity(spark, sf001, "2031-01-01", str(tmp_path / "none")).count() == 0
+
+
+def test_lines_with_more_than_one_value_are_not_json(spark):
+    # Made-up lines around one usable object.
+    good = '{"trackable_id":"p","user_id":"u","tracker_created_at":"2023-01-28 09:12:33","has_been_opened":true}'
+    lines = [good, f" {good} ", good + good, good + " x", good + "}", good + "," + good, good + "]", "", "null", "[]", "{}", '{},"w":{}', None]
+    found = classify(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")).orderBy("line_id")
+    assert [r.reason for r in found.collect()] == ["valid"] * 2 + ["not_json"] * 6 + ["not_object"] * 2 + ["missing_id"] + ["not_json"] * 2
+
+
 def test_incremental_day_is_idempotent(spark, sf001, tmp_path):
     out = str(tmp_path / "daily")
     first = popularity.incremental_daily_popularity(spark, sf001, "2023-01-31", out)

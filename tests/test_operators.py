@@ -235,17 +235,15 @@ def test_correlations(spark):
     assert got[("user_age", "user_posts_count")] is None
 
 
-def test_fanout_join_salted_equals_broadcast(spark):
+def test_fanout_join_gives_every_pair_once(spark):
     from feedrank.operators.fanout import fanout_join
 
-    # Made-up requests and a per-date post pool; the salted path must give the same pairs.
+    # Made-up requests and a per-date post pool.
     big = spark.createDataFrame([(f"u{i}", i % 3) for i in range(50)], "user string, d int")
     small = spark.createDataFrame([(d, f"p{d}{j}") for d in range(3) for j in range(4)], "day int, post string")
-    broadcast = fanout_join(big, small, [("d", "day")], max_broadcast_rows=100)
-    salted = fanout_join(big, small, [("d", "day")], max_broadcast_rows=0, salt_buckets=5)
-    assert salted.columns == broadcast.columns
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
-    assert salted.count() == 50 * 4
+    expected = sorted((f"u{i}", i % 3, i % 3, f"p{i % 3}{j}") for i in range(50) for j in range(4))
+    for salts in (1, 5, None):
+        assert sorted(map(tuple, fanout_join(big, small, [("d", "day")], salts).collect())) == expected
 
 
 def test_read_gzip_tracker_files(spark, tmp_path):
@@ -285,3 +283,5 @@ def test_versioned_tables_keep_old_versions_and_read_newest(spark, tmp_path):
     append_version(spark.createDataFrame([("a", 2)], "part string, v int"), path, ["part"], second)
     assert sorted(map(tuple, read_latest(spark, path, ["part"]).select("part", "v").collect())) == [("a", 2), ("b", 1)]
     assert spark.read.parquet(path).count() == 3
+    append_version(spark.createDataFrame([], "part string, v int"), path, ["part"], new_run_id(), spark.createDataFrame([("a",)], "part string"))
+    assert [tuple(r) for r in read_latest(spark, path, ["part"]).select("part", "v").collect()] == [("b", 1)]
