@@ -99,7 +99,7 @@ def copies(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, prints: np
     other = np.flatnonzero(owners[found] != owners)
     # Equal hashes are only a hint; the texts decide.
     same = np.ones(len(other), bool)
-    for part in np.array_split(np.arange(len(other)), len(other) // 100_000 + 1):
+    for part in np.array_split(np.arange(len(other)), len(other) // 20_000 + 1):
         if len(part):
             a, size = other[part], lengths[other[part]]
             differ = gather(text, starts[a], size) != gather(text, starts[found[a]], size)
