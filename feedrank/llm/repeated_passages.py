@@ -225,7 +225,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             shard = (value[rest] * 2654435761 & 0xFFFFFFFF) % shards
             rest = rest[np.argsort(shard, kind="stable")]
             counts = np.bincount(shard, minlength=shards)
-            packer = zstandard.ZstdCompressor(level=3)
+            packer = zstandard.ZstdCompressor(level=6)
             numbers, packed = np.flatnonzero(counts), []
             for part in np.split(rest, np.cumsum(counts[numbers])[:-1]):
                 part = np.sort(part)
