@@ -229,8 +229,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             numbers, packed = np.flatnonzero(counts), []
             for part in np.split(rest, np.cumsum(counts[numbers])[:-1]):
                 part = np.sort(part)
-                columns = (owner[part], within[part], length[part], seed[part])
-                packed.append(packer.compress(np.array([len(part)]).tobytes() + b"".join(np.diff(c, prepend=0).astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns) + gather(text, start[part], length[part]).tobytes()))
+                # Half of all pieces end with their seed's last passage, so what follows the seed packs better than the length.
+                columns = (np.diff(owner[part], prepend=0), np.diff(within[part], prepend=0), length[part] - seed[part], seed[part])
+                packed.append(packer.compress(np.array([len(part)]).tobytes() + b"".join(c.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns) + gather(text, start[part], length[part]).tobytes()))
             none = np.zeros(len(numbers), np.int64)
             yield _rows(numbers, none, none, none, packed)
 
@@ -285,7 +286,8 @@ def _search(packed: list[bytes]) -> pa.RecordBatch:
     for data in map(zstandard.ZstdDecompressor().decompress, packed):
         n = int(np.frombuffer(data, np.int64, 1)[0])
         numbers = np.frombuffer(data, np.uint8, 32 * n, 8).reshape(4, 8, n).transpose(0, 2, 1)
-        columns.append(np.cumsum(np.ascontiguousarray(numbers).view(np.int64)[..., 0], axis=1))
+        owner, within, after, seed = np.ascontiguousarray(numbers).view(np.int64)[..., 0]
+        columns.append(np.stack([np.cumsum(owner), np.cumsum(within), after + seed, seed]))
         texts.append(np.frombuffer(data, np.uint8, offset=8 + 32 * n))
     owner, within, length, seed = np.concatenate(columns, axis=1)
     text = np.concatenate(texts)
