@@ -69,15 +69,6 @@ def select_feature_groups(features: DataFrame, groups: list[str]) -> DataFrame:
     return features.select(*KEY, *[c for c in FEATURE_COLUMNS if c in wanted])
 
 
-# Feature groups as table-to-table functions of the deduplicated log, by name.
-FEATURE_BUILDERS = {
-    "base_features": lambda log: base_features(log),
-    "extra_features": lambda log: extra_features(log),
-    "post_popularity": lambda log: post_popularity_table(log),
-    "user_post_popularity": lambda log: user_post_popularity_table(log),
-}
-
-
 def build_features(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the eight feature-group tables and the wide feature table; return the wide table.
 

@@ -79,8 +79,3 @@ def model_value(name: str) -> Column:
     """A feature as the model sees it: a double, booleans 0/1, null and NaN as 0."""
     x = F.col(name).cast("double")
     return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
-
-
-def model_matrix(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    """The kept columns and each feature as a zero-filled double, in the given order."""
-    return df.select(*keep, *[model_value(c).alias(c) for c in features])

@@ -115,6 +115,16 @@ def pair_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     return cands.join(found, on=KEY, how="left")
 
 
+def look_up_features(cands: DataFrame, wide: DataFrame, features: list[str]) -> DataFrame:
+    """Candidates with the chosen features, looked up as of the request time in a stored wide feature table."""
+    for by, names, tiebreak in (([USER], USER_FEATURES, [POST]), ([POST], POST_LOOKUP_FEATURES, [USER]), ([POST, USER], USER_POST_POPULARITY, [])):
+        wanted = [c for c in names if c in features]
+        if wanted:
+            found = materialize(_lookup(cands.select(*by, TIME).distinct(), wide, by, wanted, tiebreak))
+            cands = cands.join(found, on=[*by, TIME], how="left")
+    return cands
+
+
 def candidate_features(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     """Candidates with all 49 features looked up as of the request time."""
     cands = request_candidates(log, dates)
@@ -167,8 +177,12 @@ def make_predictions(spark: SparkSession, tables_dir: str, output_root: str | No
     return spark.read.parquet(path).select(*KEY, "score", "rank", LABEL)
 
 
-def _stored_or_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predictions(spark, tables_dir).select(*KEY, "score", "_rscore", "rank", LABEL)
+def _stored_or_scored(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
+    """Predictions that ``make_predictions`` stored in the folder ``predicted``, or else newly made ones."""
+    if predicted is None:
+        return predictions(spark, tables_dir).select(*KEY, "score", "_rscore", "rank", LABEL)
+    stored = spark.read.parquet(predicted)
+    return stored.select(*KEY, "score", F.round("score", SCORE_DECIMALS).alias("_rscore"), "rank", LABEL)
 
 
 def top_posts(scored: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
@@ -177,9 +191,9 @@ def top_posts(scored: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
     return best.select(USER, TIME, "position", POST, F.col(score).alias("score"), LABEL)
 
 
-def top_k_posts(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+def top_k_posts(spark: SparkSession, tables_dir: str, k: int = TOP_K, predicted: str | None = None) -> DataFrame:
     """The ten candidate posts with the highest stored-model score (rounded to 9 decimals) per request."""
-    return top_posts(_stored_or_scored(spark, tables_dir), "_rscore", k)
+    return top_posts(_stored_or_scored(spark, tables_dir, predicted), "_rscore", k)
 
 
 def ratio_scored(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
@@ -207,12 +221,14 @@ def feature_staleness(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     """How old the as-of matched row is at request time, per lookup (viewer, post, viewer-post).
 
     One row per lookup: candidates, matched (candidates with a row at or before the request),
-    and the mean, approximate median and maximum age in hours of the matched row.
+    and the mean, approximate median and maximum age in hours of the matched row.  A request is
+    itself a row of its viewer, so the viewer's row is the latest one before the request.
     """
     cands = request_candidates(log, dates)
     lookups = []
     for name, by in (("user", [USER]), ("post", [POST]), ("user_post", [POST, USER])):
-        right = log.select(*by, TIME, F.col(TIME).alias("matched_at"))
+        later = F.lit(1 if by == [USER] else 0)  # a microsecond on, a row is only found by later requests
+        right = log.select(*by, F.timestamp_micros(F.unix_micros(TIME) + later).alias(TIME), F.col(TIME).alias("matched_at"))
         points = cands.select(*by, TIME).distinct()
         found = _lookup(points, right, by, ["matched_at"], [])
         ages = cands.join(found, on=[*by, TIME], how="left").select(
@@ -257,9 +273,9 @@ def per_request(scored: DataFrame, rscore: str = "_rscore", ks: tuple[int, ...]
     return terms.groupBy(*REQUEST).agg(*aggs)
 
 
-def per_request_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_request_metrics(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Per test request: candidate count, opens, best rank of an opened post and AP@10 under the stored model."""
-    stats = per_request(_stored_or_scored(spark, tables_dir))
+    stats = per_request(_stored_or_scored(spark, tables_dir, predicted))
     return stats.select(USER, TIME, "candidates", "opened", "best_rank", "ap_at_10")
 
 
@@ -275,10 +291,10 @@ def summarise(stats: DataFrame, group: list | None = None, k: int = TOP_K) -> Da
     return stats.groupBy(*(group or [])).agg(*aggs)
 
 
-def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_predictions(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Mean rank, MAP@10 and hit rate at 10 of the stored model over all test requests (also logged)."""
     report = materialize(
-        summarise(per_request(_stored_or_scored(spark, tables_dir))).select(
+        summarise(per_request(_stored_or_scored(spark, tables_dir, predicted))).select(
             F.col("requests").cast("long"), F.col("candidates").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
         )
     )
@@ -288,23 +304,23 @@ def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def mean_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_rank(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Mean average-tie rank of the opened candidates under the stored model, pooled over requests."""
-    scored = _stored_or_scored(spark, tables_dir)
+    scored = _stored_or_scored(spark, tables_dir, predicted)
     return scored.where(F.col(LABEL)).agg(F.count(F.lit(1)).alias("opened_rows"), F.avg("rank").alias("mean_rank"))
 
 
-def map_at_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+def map_at_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (1, 5, 10), predicted: str | None = None) -> DataFrame:
     """Mean average precision of the stored model's rankings at cutoffs 1, 5 and 10, one row per k."""
-    stats = per_request(_stored_or_scored(spark, tables_dir), ks=ks)
+    stats = per_request(_stored_or_scored(spark, tables_dir, predicted), ks=ks)
     one = stats.agg(F.count(F.lit(1)).alias("requests"), *[F.avg(f"ap_at_{k}").alias(f"m{k}") for k in ks])
     pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"m{k}").alias("map")) for k in ks])
     return one.select("requests", F.inline(pairs)).select("k", "requests", "map")
 
 
-def ranking_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranking_by_day(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Daily request count, pooled mean rank and MAP@10 of the stored model over the test days."""
-    stats = per_request(_stored_or_scored(spark, tables_dir)).withColumn("day", utc_date(TIME))
+    stats = per_request(_stored_or_scored(spark, tables_dir, predicted)).withColumn("day", utc_date(TIME))
     return summarise(stats, ["day"]).select("day", "requests", "mean_rank", "map_at_10")
 
 
@@ -318,9 +334,9 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
-def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """The stored model's predicted open probability against the observed open rate in ten score bands."""
-    return calibration(_stored_or_scored(spark, tables_dir))
+    return calibration(_stored_or_scored(spark, tables_dir, predicted))
 
 
 def roc_auc(scored: DataFrame, score: str = "_rscore", resolution: int = 1_000_000) -> DataFrame:
@@ -349,9 +365,9 @@ def roc_auc(scored: DataFrame, score: str = "_rscore", resolution: int = 1_000_0
     )
 
 
-def roc_auc_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roc_auc_scores(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Area under the ROC curve of the stored model's rounded scores on the test candidates."""
-    return roc_auc(_stored_or_scored(spark, tables_dir))
+    return roc_auc(_stored_or_scored(spark, tables_dir, predicted))
 
 
 def request_sizes(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:

@@ -67,7 +67,6 @@ TRACKER_FIELDS: list[tuple[str, T.DataType]] = [
     ("author_maternity_stage", _STR),
 ]
 TRACKER_COLUMNS = [name for name, _ in TRACKER_FIELDS]
-TRACKER_TYPES = dict(TRACKER_FIELDS)
 
 # The stored log carries its position in the delivered log first.
 LOG_COLUMNS = [SEQ] + TRACKER_COLUMNS

@@ -192,18 +192,30 @@ def test_model_roundtrip_scores_identically(spark, sf001):
     assert rows and all(r["score_saved"] == r["score_loaded"] for r in rows)
 
 
+def mllib_optimum(ex, features) -> ClickModel:
+    """The unpenalised optimum on the train rows, by an independent solver."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    means, stds, _ = training.train_statistics(ex, features)
+    train = training.standardized(ex, features, means, stds).where("split = 'train'").withColumn("y", F.col("has_been_opened").cast("double"))
+    solver = LogisticRegression(labelCol="y", featuresCol="x", maxIter=60, regParam=0.0, standardization=False, tol=1e-7)
+    fitted = solver.fit(VectorAssembler(inputCols=features, outputCol="x").transform(train))
+    return ClickModel(tuple(features), tuple(means), tuple(stds), tuple(map(float, fitted.coefficients)), float(fitted.intercept))
+
+
 def test_trained_model_beats_base_rate_and_reaches_optimum(spark, sf01, tmp_path):
     log_df = log.load_log(spark, sf01, stored=True)
     model, history = training.train_model(log_df, str(tmp_path / "m"))
     assert list(model.features) == MODEL_FEATURES
-    ex = training.examples(log_df)
+    ex = training.examples(log_df).checkpoint()
     report = training.loss_report(ex, model).first()
     assert report["log_loss"] < report["base_rate_loss"]
-    optimum, _ = training.fit_with_early_stopping(ex, schedule=(100,), patience=1000)
-    best = training.loss_report(ex, optimum).first()["log_loss"]
+    best = training.loss_report(ex, mllib_optimum(ex, MODEL_FEATURES)).first()["log_loss"]
     assert abs(report["log_loss"] - best) <= 0.005
-    hist = history.collect()
+    hist = sorted(history.collect())
     assert sum(r["best"] for r in hist) == 1
+    assert [r["passes"] for r in hist] == list(range(1, len(hist) + 1))
 
 
 def test_planted_signal_is_recovered(spark):
@@ -220,6 +232,13 @@ def test_planted_signal_is_recovered(spark):
     assert model.weights[0] > 2 and abs(model.weights[1]) < 1
 
 
+def test_ablation_losses_reach_the_optimum(spark, sf01):
+    ex = training.training_examples(spark, sf01).checkpoint()
+    for row in training.feature_group_ablation(spark, sf01).collect():
+        optimum = mllib_optimum(ex, training.model_features(row["groups"].split("+")))
+        assert row["eval_log_loss"] - training.loss_report(ex, optimum).first()["log_loss"] <= 0.005
+
+
 def test_ablation_feature_counts(spark, sf001):
     got = {r["groups"]: r["features"] for r in training.feature_group_ablation(spark, sf001).collect()}
     assert got == {"base_features": 24, "extra_features": 3, "post_popularity": 9, "user_post_popularity": 9,
@@ -259,8 +278,14 @@ def test_feature_staleness_matches_lookups(spark, sf001):
     n = cands.count()
     assert set(rows) == {"user", "post", "user_post"}
     assert all(r["candidates"] == n and r["matched"] <= n for r in rows.values())
-    # The request itself is a log row of the viewer at the request time, so the viewer always matches.
-    assert rows["user"]["matched"] == n and rows["user"]["median_age_hours"] == 0
+    # Brute force for the viewer: the latest impression before each request.
+    seen = {}
+    for r in log.load_log(spark, sf001).select("user_id", F.unix_micros("tracker_created_at").alias("t")).collect():
+        seen.setdefault(r["user_id"], []).append(r["t"])
+    ages = []
+    for r in cands.select("user_id", F.unix_micros("tracker_created_at").alias("t")).collect():
+        ages += [(r["t"] - max(t for t in seen[r["user_id"]] if t < r["t"])) / 3.6e9] if min(seen[r["user_id"]]) < r["t"] else []
+    assert rows["user"]["matched"] == len(ages) and math.isclose(rows["user"]["mean_age_hours"], sum(ages) / len(ages))
     assert all(r["max_age_hours"] is None or r["max_age_hours"] >= 0 for r in rows.values())
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedrank.plans import datasets, features, log, popularity, profiling, ranking, training
+from feedrank.plans import datasets, experiments, features, log, popularity, profiling, ranking, training
 from tests.sql_compare import assert_same, duck
 
 CASES = {
@@ -65,6 +65,7 @@ CASES = {
     "ranking_by_day": (ranking.ranking_by_day, ranking.MODEL_BY_DAY_SQL),
     "score_calibration": (ranking.score_calibration, ranking.MODEL_CALIBRATION_SQL),
     "roc_auc_scores": (ranking.roc_auc_scores, ranking.MODEL_AUC_SQL),
+    "ab_test_readout": (experiments.ab_test_readout, experiments.READOUT_SQL),
 }
 
 
