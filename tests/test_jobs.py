@@ -236,7 +236,7 @@ def test_ablation_losses_reach_the_optimum(spark, sf01):
     ex = training.training_examples(spark, sf01).checkpoint()
     for row in training.feature_group_ablation(spark, sf01).collect():
         optimum = mllib_optimum(ex, training.model_features(row["groups"].split("+")))
-        assert row["eval_log_loss"] - training.loss_report(ex, optimum).first()["log_loss"] <= 0.005
+        assert abs(row["eval_log_loss"] - training.loss_report(ex, optimum).first()["log_loss"]) <= 0.005
 
 
 def test_ablation_feature_counts(spark, sf001):
