@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.time import micros
 from feedrank.schema import HOUR_MICROS
+from feedrank.session import materialize
 
 
 def trailing_counts(
@@ -118,3 +119,56 @@ def trailing_counts(
         out.append((F.col("_now_n") - F.col(f"_at_n_{name}")).alias(f"_views_{name}"))
         out.append((F.col("_now_k") - F.col(f"_at_k_{name}")).alias(f"_clicks_{name}"))
     return pivoted.select(*out)
+
+
+def counts_on_arrival(
+    new: DataFrame,
+    history: DataFrame | None,
+    key: str,
+    time_col: str,
+    flag_col: str,
+    arrival: list[str],
+    windows: Mapping[str, int],
+) -> DataFrame:
+    """``new`` with its trailing counts as known when each row arrived.
+
+    A row counts the events of its key that lie in its window and arrived before it: all of
+    ``history``, and those rows of ``new`` that come earlier in the order of the ``arrival``
+    columns, which must tell all rows apart.
+
+    Rows are numbered in arrival order.  One number is smaller than another exactly if, at the
+    highest binary digit in which they differ, it has a 0 and the other a 1.  So for each digit,
+    rows that agree on all higher digits form a group, in which those with a 1 count those with a
+    0.  A row thus takes part in as many groups as its key's numbers have digits, and a popular
+    key is spread over the same time buckets as in ``trailing_counts``.
+    """
+    numbered = materialize(new.orderBy(key, *arrival).withColumn("_id", F.monotonically_increasing_id()))
+    # The id holds the partition above bit 33 and the position below; move both together.
+    position = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    digits = (numbered.agg(F.max(position)).first()[0] or 0).bit_length()
+    numbered = numbered.withColumn("_number", F.shiftleft(F.shiftright("_id", 33), digits).bitwiseOR(position))
+    spans = numbered.groupBy(key).agg(F.min("_number").bitwiseXOR(F.max("_number")).alias("_span"))
+    # Digit -1 stands for the history, which all rows count.
+    digit = F.when(F.col("_span") > 0, F.sequence(F.lit(-1), F.length(F.bin("_span")) - 1)).otherwise(F.array(F.lit(-1)))
+    placed = (
+        numbered.join(spans, on=key)
+        .withColumn("_digit", F.explode(digit))
+        .withColumn("_group", F.expr("if(_digit < 0, 0L, shiftright(_number, _digit + 1))"))
+        .withColumn("_counted", F.expr("if(_digit < 0, 0L, 1 - (shiftright(_number, _digit) & 1))"))
+    )
+    groups = [key, "_digit", "_group"]
+    events = placed.select(*groups, time_col, flag_col, "_counted")
+    if history is not None:
+        past = history.join(new.select(key).distinct(), on=key, how="left_semi")
+        events = events.unionByName(
+            past.select(key, F.lit(-1).alias("_digit"), F.lit(0).cast("long").alias("_group"), time_col, flag_col, F.lit(1).cast("long").alias("_counted"))
+        )
+    counts = trailing_counts(events, groups, time_col, flag_col, windows, weight_col="_counted")
+    names = [f"_{what}_{name}" for name in windows for what in ("views", "clicks")]
+    totals = (
+        placed.where("_counted = 0")
+        .join(counts, on=[*groups, time_col])
+        .groupBy("_id")
+        .agg(*[F.sum(name).alias(name) for name in names])
+    )
+    return numbered.join(totals, on="_id").select(*new.columns, *names)

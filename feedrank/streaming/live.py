@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.functions.time import hour_start, instant_micros, micros, utc_date
-from feedrank.operators.trailing import trailing_counts
+from feedrank.functions.time import hour_start, micros
+from feedrank.operators.trailing import counts_on_arrival
 from feedrank.schema import DAY_MICROS, KEY, LABEL, POST, TIME, WINDOWS
 from feedrank.session import new_run_id
 from feedrank.sources.sinks import append_version, read_latest
@@ -49,64 +49,11 @@ class HourlyCtr:
         )
 
 
-def _within_batch_counts(windows: dict[str, int]):
-    """Per post: counts among the batch's own earlier-arrived rows, in arrival order (Fenwick trees)."""
-    names = list(windows)
-
-    def count(pdf):
-        import numpy as np
-
-        pdf = pdf.sort_values(["received_at", "line_id"], kind="mergesort").reset_index(drop=True)
-        t = pdf["_m"].to_numpy(dtype="int64")
-        opened = pdf[LABEL].to_numpy(dtype=bool)
-        order = np.unique(t)
-        size = len(order)
-        tree_v = np.zeros(size + 1, dtype=np.int64)
-        tree_c = np.zeros(size + 1, dtype=np.int64)
-
-        def prefix(tree, i):  # sum of the first i ranks
-            total = 0
-            while i > 0:
-                total += tree[i]
-                i -= i & -i
-            return total
-
-        def add(tree, i):
-            i += 1
-            while i <= size:
-                tree[i] += 1
-                i += i & -i
-
-        out = {f"_bv_{n}": np.zeros(len(t), dtype=np.int64) for n in names}
-        out.update({f"_bc_{n}": np.zeros(len(t), dtype=np.int64) for n in names})
-        hi = np.searchsorted(order, t, side="left")
-        for name in names:
-            lo_w = np.searchsorted(order, t - windows[name], side="left")
-            out[f"_lo_{name}"] = lo_w
-        for i in range(len(t)):
-            for name in names:
-                lo = out[f"_lo_{name}"][i]
-                out[f"_bv_{name}"][i] = prefix(tree_v, hi[i]) - prefix(tree_v, lo)
-                out[f"_bc_{name}"][i] = prefix(tree_c, hi[i]) - prefix(tree_c, lo)
-            rank = int(np.searchsorted(order, t[i]))
-            add(tree_v, rank)
-            if opened[i]:
-                add(tree_c, rank)
-        result = pdf[["line_id"]].copy()
-        for name in names:
-            result[f"_bv_{name}"] = out[f"_bv_{name}"]
-            result[f"_bc_{name}"] = out[f"_bc_{name}"]
-        return result
-
-    return count
-
-
 class LivePopularity:
     """Per batch: each new impression's post popularity as known when its line arrived.
 
-    Counted impressions of earlier batches come from the stored log, read only for the posts
-    and event dates the batch needs, through the skew-safe trailing-count operator.  Earlier
-    arrivals inside the same batch are counted per post in arrival order.
+    Impressions of earlier batches come from the stored log, read only for the posts and event
+    dates the batch needs; those of the same batch count if their line arrived earlier.
     """
 
     def __init__(self, root: str, windows: dict[str, int] = WINDOWS):
@@ -121,20 +68,10 @@ class LivePopularity:
         if first is None:
             return
         earlier = handler.earlier_log(spark, batch_id, (first - self.longest_days - 1, last))
-        events = new.select(POST, TIME, LABEL, F.lit(0).alias("_w"))
-        if earlier is not None:
-            history = earlier.join(new.select(POST).distinct(), on=POST, how="left_semi")
-            events = events.unionByName(history.select(POST, TIME, LABEL, F.lit(1).alias("_w")))
-        hist = trailing_counts(events, [POST], TIME, LABEL, self.windows, weight_col="_w")
-        inner_schema = "line_id long, " + ", ".join(f"_bv_{n} long, _bc_{n} long" for n in self.windows)
-        inner = new.withColumn("_m", micros(TIME)).groupBy(POST).applyInPandas(
-            _within_batch_counts(self.windows), inner_schema
-        )
-        rows = new.join(hist, on=[POST, TIME], how="left").join(inner, on="line_id", how="left")
+        rows = counts_on_arrival(new, earlier, POST, TIME, LABEL, ["received_at", "line_id"], self.windows)
         out = [F.col("line_id"), *KEY]
         for name in self.windows:
-            out.append((F.col(f"_views_{name}") + F.col(f"_bv_{name}")).alias(f"views_{name}"))
-            out.append((F.col(f"_clicks_{name}") + F.col(f"_bc_{name}")).alias(f"clicks_{name}"))
+            out += [F.col(f"_views_{name}").alias(f"views_{name}"), F.col(f"_clicks_{name}").alias(f"clicks_{name}")]
         append_version(rows.select(*out).withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], new_run_id())
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -7,6 +7,7 @@ null lists and repeated keys.
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -16,7 +17,7 @@ from feedrank.functions.children import age_years, eldest_is_older, same_age_chi
 from feedrank.functions.time import creation_date, from_yesterday
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.ranking import average_rank, precision_terms
-from feedrank.operators.trailing import trailing_counts
+from feedrank.operators.trailing import counts_on_arrival, trailing_counts
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
@@ -285,3 +286,29 @@ def test_versioned_tables_keep_old_versions_and_read_newest(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
     append_version(spark.createDataFrame([], "part string, v int"), path, ["part"], new_run_id(), spark.createDataFrame([("a",)], "part string"))
     assert [tuple(r) for r in read_latest(spark, path, ["part"]).select("part", "v").collect()] == [("b", 1)]
+
+
+@pytest.mark.parametrize("with_history", [True, False])
+def test_counts_on_arrival_equal_brute_force(spark, with_history):
+    # Made-up events: one popular post, arrivals in another order than event times, ties in both.
+    rng = random.Random(4)
+    rows = [
+        (k, rng.choice(["hot", "hot", "hot", "b", "c"]), rng.randrange(40), rng.randrange(60), rng.random() < 0.5, k < 60)
+        for k in range(260)
+    ] + [(900, "alone", 1, 1, True, False)]
+    schema = "line long, post string, arrived int, minute int, opened boolean, old boolean"
+    events = spark.createDataFrame(rows, schema).withColumn("at", F.timestamp_seconds(F.col("minute") * 60)).repartition(5)
+    history = events.where("old") if with_history else None
+    found = counts_on_arrival(
+        events.where("not old"), history, "post", "at", "opened", ["arrived", "line"], {"short": 600_000_000, "long": 3_000_000_000}
+    ).collect()
+    assert len(found) == sum(not r[5] for r in rows)
+    for row in found:
+        known = [
+            r for r in rows
+            if r[1] == row["post"] and ((r[5] and with_history) or (not r[5] and (r[2], r[0]) < (row["arrived"], row["line"])))
+        ]
+        for name, width in (("short", 10), ("long", 50)):
+            inside = [r for r in known if row["minute"] - width <= r[3] < row["minute"]]
+            assert row[f"_views_{name}"] == len(inside)
+            assert row[f"_clicks_{name}"] == sum(r[4] for r in inside)
