@@ -196,44 +196,49 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
 
+    def pack(cutter: _Pieces, ids: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        text = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(x) for x in texts])
+        pieces, done = [], 0
+        while done < len(ends):
+            begin = ends[done - 1] if done else 0
+            upto = max(done + 1, int(np.searchsorted(ends, begin + CUT_TOGETHER, side="right")))
+            cut = cutter.cut(text[begin : ends[upto - 1]], ends[done:upto] - begin)
+            cut[0] += begin
+            pieces.append(cut)
+            done = upto
+        start, length, seed, value, prints = np.concatenate(pieces, axis=1)
+        del pieces
+        document = np.searchsorted(ends, start, side="right")
+        owner = ids[document]
+        within = start - np.concatenate([[0], ends[:-1]])[document]
+        first = copies(text, start, length, prints, owner)
+        settled = np.flatnonzero(first != np.arange(len(first)))
+        if len(settled):
+            # Pieces follow each other in a text, so a copied text becomes a single span.
+            a, b, d = within[settled], (within + length)[settled], document[settled]
+            new = np.concatenate([[True], (d[1:] != d[:-1]) | (a[1:] > b[:-1])])
+            last = np.append(np.flatnonzero(new)[1:] - 1, len(a) - 1)
+            yield _rows(np.full(new.sum(), -1), ids[d[new]], a[new], b[last], [None] * int(new.sum()))
+        rest = np.flatnonzero(first == np.arange(len(first)))
+        shard = (value[rest] * 2654435761 & 0xFFFFFFFF) % shards
+        rest = rest[np.argsort(shard, kind="stable")]
+        counts = np.bincount(shard, minlength=shards)
+        packer = zstandard.ZstdCompressor(level=6)
+        numbers, packed = np.flatnonzero(counts), []
+        for part in np.split(rest, np.cumsum(counts[numbers])[:-1]):
+            part = np.sort(part)
+            # Half of all pieces end with their seed's last passage, so what follows the seed packs better than the length.
+            columns = (np.diff(owner[part], prepend=0), np.diff(within[part], prepend=0), length[part] - seed[part], seed[part])
+            packed.append(packer.compress(np.array([len(part)]).tobytes() + b"".join(c.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns) + gather(text, start[part], length[part]).tobytes()))
+        none = np.zeros(len(numbers), np.int64)
+        yield _rows(numbers, none, none, none, packed)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Pieces()
         for ids, texts in _together(batches, COMBINED):
-            text = np.frombuffer(b"".join(texts), np.uint8)
-            ends = np.cumsum([len(x) for x in texts])
-            pieces, done = [], 0
-            while done < len(ends):
-                begin = ends[done - 1] if done else 0
-                upto = max(done + 1, int(np.searchsorted(ends, begin + CUT_TOGETHER, side="right")))
-                cut = cutter.cut(text[begin : ends[upto - 1]], ends[done:upto] - begin)
-                cut[0] += begin
-                pieces.append(cut)
-                done = upto
-            start, length, seed, value, prints = np.concatenate(pieces, axis=1)
-            document = np.searchsorted(ends, start, side="right")
-            owner = ids[document]
-            within = start - np.concatenate([[0], ends[:-1]])[document]
-            first = copies(text, start, length, prints, owner)
-            settled = np.flatnonzero(first != np.arange(len(first)))
-            if len(settled):
-                # Pieces follow each other in a text, so a copied text becomes a single span.
-                a, b, d = within[settled], (within + length)[settled], document[settled]
-                new = np.concatenate([[True], (d[1:] != d[:-1]) | (a[1:] > b[:-1])])
-                last = np.append(np.flatnonzero(new)[1:] - 1, len(a) - 1)
-                yield _rows(np.full(new.sum(), -1), ids[d[new]], a[new], b[last], [None] * int(new.sum()))
-            rest = np.flatnonzero(first == np.arange(len(first)))
-            shard = (value[rest] * 2654435761 & 0xFFFFFFFF) % shards
-            rest = rest[np.argsort(shard, kind="stable")]
-            counts = np.bincount(shard, minlength=shards)
-            packer = zstandard.ZstdCompressor(level=6)
-            numbers, packed = np.flatnonzero(counts), []
-            for part in np.split(rest, np.cumsum(counts[numbers])[:-1]):
-                part = np.sort(part)
-                # Half of all pieces end with their seed's last passage, so what follows the seed packs better than the length.
-                columns = (np.diff(owner[part], prepend=0), np.diff(within[part], prepend=0), length[part] - seed[part], seed[part])
-                packed.append(packer.compress(np.array([len(part)]).tobytes() + b"".join(c.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns) + gather(text, start[part], length[part]).tobytes()))
-            none = np.zeros(len(numbers), np.int64)
-            yield _rows(numbers, none, none, none, packed)
+            yield from pack(cutter, ids, texts)
+            tables.release_memory()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = -1, []
@@ -247,10 +252,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     if number != current and held:
                         yield _search(held)
                         held = []
+                        tables.release_memory()
                     current = number
                     held.append(packed.as_py())
         if held:
             yield _search(held)
+        tables.release_memory()
 
     schema = "shard long, doc_id long, begin long, end long, pieces binary"
     pieces = known.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, schema)

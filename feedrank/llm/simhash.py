@@ -74,6 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 lengths.append(len(found))
             prints = majority_bits(np.concatenate([np.zeros(0, np.uint64), *hashed]), np.array(lengths, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+        tables.release_memory()
 
     narrow = tables.texts(docs)
     return narrow.mapInArrow(sketch, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, fingerprint long")
@@ -170,6 +171,7 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
                 if found.shape[1] > 1_000_000:
                     found = local_components(found)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in local_components(found)], ["a", "b"])
+        tables.release_memory()
 
     small = keyed.where(F.col("members") <= COMPARED_GROUP).drop("members")
     compared = small.repartition("blocks", "value").sortWithinPartitions("blocks", "value", "fingerprint").mapInArrow(compare, "a long, b long")

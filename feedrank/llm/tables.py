@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.session import materialize
 
-__all__ = ["materialize", "read", "texts"]
+__all__ = ["materialize", "read", "release_memory", "texts"]
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,3 +24,14 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def texts(docs: DataFrame) -> DataFrame:
     """doc_id and text only; a null text counts as an empty one."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def release_memory() -> None:
+    """Gives memory that this Python worker has freed back to the system.
+
+    Workers outlive their tasks, and the allocators would keep hundreds of megabytes for them.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
