@@ -19,6 +19,8 @@ PASSAGE, SEED = 50, 12
 SHARD_BYTES = 4_000_000
 #: Text that a task cuts into pieces together, and that it looks for copies in before sending any.
 CUT_TOGETHER, COMBINED = 250_000, 16_000_000
+#: Places whose seeds or surroundings are hashed together.
+AT_ONCE = 250_000
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _RADIX = 0x5851F42D4C957F2D
 
@@ -126,23 +128,47 @@ def _mixed(text: np.ndarray, begin: np.ndarray, size: int | np.ndarray, places:
     return out
 
 
+def _seed_places(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of each piece's smallest seed: the piece, and the place in it."""
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ends = np.cumsum(lengths - SEED + 1)
+    begins = ends - (lengths - SEED + 1)
+    hashes = np.empty(ends[-1], np.uint32)
+    for low in range(0, len(hashes), AT_ONCE):
+        k = np.arange(low, min(low + AT_ONCE, len(hashes)))
+        piece = np.searchsorted(ends, k, side="right")
+        at = starts[piece] + k - begins[piece]
+        hashes[k] = _seed_hashes(_word(text, at), _word(text, at + SEED - 8) >> np.uint64(32))
+    found = np.flatnonzero(hashes == np.repeat(np.minimum.reduceat(hashes, begins), lengths - SEED + 1))
+    piece = np.searchsorted(ends, found, side="right")
+    return piece, found - begins[piece]
+
+
 def may_overlap(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether each piece can share a passage with a piece of another owner.
 
     A passage holds its seed and 38 more bytes, so at least the 19 bytes before the seed or the 19
-    after it.  One of these must then be alike in both pieces.  Pieces without a single seed always may.
+    after it.  One of these must then be alike in both pieces.  Where a piece holds its seed several
+    times, each place counts, as the other piece may hold only one of them.
     """
     side = (PASSAGE - SEED) // 2
-    possible = seeds < 0
+    single, several = np.flatnonzero(seeds >= 0), np.flatnonzero(seeds < 0)
+    piece, place = _seed_places(text, starts[several], lengths[several])
+    piece, place = np.concatenate([single, several[piece]]), np.concatenate([seeds[single], place])
+    possible = np.zeros(len(seeds), bool)
     for before in (0, side):
-        on = np.flatnonzero((seeds >= before) & (seeds - before + side + SEED <= lengths))
+        on = np.flatnonzero((place >= before) & (place - before + side + SEED <= lengths[piece]))
         if len(on):
-            key = _mixed(text, starts[on] + seeds[on] - before, side + SEED, 4)
+            key = np.concatenate([_mixed(text, starts[piece[x]] + place[x] - before, side + SEED, 4) for x in np.split(on, range(AT_ONCE, len(on), AT_ONCE))])
+            # In a long repetition nearly all places look alike; one of them is enough.
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (piece[on[1:]] != piece[on[:-1]])])
+            on, key = piece[on[new]], key[new]
             order = np.argsort(key)
             begins = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
             owner = owners[on][order]
-            several = np.minimum.reduceat(owner, begins) < np.maximum.reduceat(owner, begins)
-            possible[on[order]] |= np.repeat(several, np.diff(np.append(begins, len(on))))
+            shared = np.minimum.reduceat(owner, begins) < np.maximum.reduceat(owner, begins)
+            possible[on[order][np.repeat(shared, np.diff(np.append(begins, len(on))))]] = True
     return possible
 
 

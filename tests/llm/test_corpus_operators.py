@@ -142,21 +142,40 @@ def test_suffix_array_orders_all_suffixes_with_spilled_queues():
         assert shared[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:])]
 
 
-def test_repeated_passages_equal_brute_force(docs, rows, empty):
-    found = by_id(repeated_passages.remove_repeats(docs).select("doc_id", "cut.*"), "kept", "n_removed")
+def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, int]]:
+    """Each text's remaining bytes and the number of removed ones, by looking at every passage."""
     first: dict[bytes, int] = {}
-    for doc_id, text, *_ in sorted((r for r in rows[:14]), key=lambda r: r[0]):
+    left = {}
+    for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 49):
             if first.setdefault(data[k : k + 50], doc_id) < doc_id:
                 gone[k : k + 50] = True
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        assert (bytes(found[doc_id][0]), found[doc_id][1]) == (kept, gone.sum()), doc_id
+        left[doc_id] = np.frombuffer(data, np.uint8)[~gone].tobytes(), gone.sum()
+    return left
+
+
+def test_repeated_passages_equal_brute_force(docs, rows, empty):
+    found = by_id(repeated_passages.remove_repeats(docs).select("doc_id", "cut.*"), "kept", "n_removed")
+    for doc_id, left in without_repeats({r[0]: r[1] for r in rows[:14]}).items():
+        assert (bytes(found[doc_id][0]), found[doc_id][1]) == left, doc_id
     assert bytes(found[None][0]).decode() == rows[0][1]
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_passages_that_end_in_a_close_repetition_are_removed(spark):
+    texts = {}
+    for k in range(0, 400, 4):
+        unit, shared = sentence(k, 9)[: 4 + k % 9], sentence(k + 1, 9)[:45]
+        once = len(unit) + 11  # so many bytes of the repetition hold each of its seeds once
+        texts |= {k: shared + unit * 9, k + 1: shared + (unit * 9)[:once] + sentence(k + 2, 9)}
+        texts |= {k + 2: sentence(k + 3, 9) + (unit * 9)[-once:] + shared[::-1], k + 3: unit * 9 + shared[::-1]}
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = by_id(repeated_passages.remove_repeats(made).select("doc_id", "cut.*"), "kept", "n_removed")
+    assert {k: (bytes(kept), n) for k, (kept, n) in found.items()} == without_repeats(texts)
+
+
 def test_mix_meets_its_targets(spark, empty):
     made = [(k, sentence(k, 1 + k * 7 % 90), [None, "b", "a", "é"][k % 4] if k % 3 else "a", None, None, None) for k in range(400)]
     made += [(1000, None, "z", None, None, None)]
