@@ -1,4 +1,9 @@
-"""Texts and usual one-line notices of common licences, by SPDX identifier."""
+"""Texts, standard headers and usual one-line notices of common licences, by SPDX identifier.
+
+Long texts are stored in ``license_files``, each named after its identifier.
+"""
+
+from importlib.resources import files
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -46,6 +51,31 @@ TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF TH
 POSSIBILITY OF SUCH DAMAGE.
 """
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use
+this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+
+def _stored() -> list[tuple[str, str]]:
+    """The stored texts, each also without what follows its terms, as that part is often left out."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, text), (name, terms), (name, terms + end)] if end else [(name, text)]
+    return found
+
+
 #: (identifier, text): whole licences first, then notices that stand on a line of their own.
 LICENSES = [
     ("MIT", _MIT_GRANT),
@@ -66,4 +96,29 @@ LICENSES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Zlib", _ZLIB),
+    ("Zlib", "zlib License\n\n" + _ZLIB),
+    ("BSD-2-Clause", "BSD 2-Clause License\n\n" + _BSD_START + _BSD_WARRANTY),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + _BSD_START + _BSD_NAMES + _BSD_WARRANTY),
+    *_stored(),
+]
+
+_GNU = "under the terms of the GNU {} Public License as published by the Free Software Foundation"
+_LATER = _GNU + ", either version {} of the License, or (at your option) any later version"
+
+#: (identifier, words): what the standard header of a source file says, whatever stands before and after it.
+HEADERS = [
+    ("Apache-2.0", 'under the Apache License, Version 2.0 (the "License")'),
+    *((f"GPL-{v}.0-or-later", _LATER.format("General", v)) for v in (1, 2, 3)),
+    *((f"GPL-{v}.0-only", _GNU.format("General") + f", version {v}") for v in (2, 3)),
+    *((f"GPL-{v}.0-only", f"under the terms of the GNU General Public License version {v} as published by the Free Software Foundation") for v in (2, 3)),
+    ("LGPL-2.0-or-later", _LATER.format("Library General", "2")),
+    ("LGPL-2.1-or-later", _LATER.format("Lesser General", "2.1")),
+    ("LGPL-3.0-or-later", _LATER.format("Lesser General", "3")),
+    ("AGPL-3.0-or-later", _LATER.format("Affero General", "3")),
+    ("MPL-1.1", 'subject to the Mozilla Public License Version 1.1 (the "License")'),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL-1.0", "under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
 ]

@@ -217,6 +217,23 @@ def test_licences_are_found_in_any_layout(spark, docs, empty):
     assert licenses.scan(docs).count() == 0 and licenses.scan(empty).count() == 0
 
 
+def test_whole_licences_and_file_headers_are_found(spark):
+    stored = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "Unlicense", "Zlib"]
+    full = {name: max((t for n, t in LICENSES if n == name), key=len) for name in stored}
+    bsd = next(t for n, t in LICENSES if n == "BSD-3-Clause")
+    gnu = "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation{} of the License"
+    made = [(name, None, text) for name, text in full.items()]
+    made += [("GPL-2.0-only", None, full["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+             ("BSD-3-Clause", None, re.sub(r"^\d\.", "*", bsd, flags=re.M)), ("BSD-3-Clause", None, re.sub(r"^(\d)\.", r"(\1)", bsd, flags=re.M)),
+             ("Apache-2.0", 3, '# Copyright 2020 Some One\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not\nx = 1'),
+             ("Apache-2.0", 1, '// Licensed under the Apache\n// License, Version 2.0 (the "License"); you may not'),
+             ("GPL-3.0-or-later", 2, "# Lamp is free software: you can redistribute it and/or modify\n# " + gnu.format(", either version 3") + ", or\n# (at your option) any later version.\nx = 1"),
+             ("GPL-2.0-only", 1, gnu.format("; version 2") + ".\nx = 1"),
+             (None, None, gnu.format("; version 2") + " or later.\nx = 1"), (None, None, full["MPL-2.0"][:5000])]
+    found = licenses.scan(spark.createDataFrame([(k, x[2]) for k, x in enumerate(made)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license_id, r.line or 0) for r in found) == [(k, name, line or 0) for k, (name, line, _) in enumerate(made) if name]
+
+
 def test_quality_on_held_out_labels(spark, sf01, empty):
     scored = quality.document_quality(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("held_out")
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
