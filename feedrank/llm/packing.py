@@ -5,7 +5,6 @@ from __future__ import annotations
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm import tables
-from feedrank.llm.tokens import BREAK, PreTokens, default_tokenizer, encoder
+from feedrank.llm.tokens import batch_encoder, default_tokenizer
 
 WINDOW = 1024
 END_OF_TEXT = 0
@@ -110,12 +109,6 @@ def fill_windows(pieces: list[tuple], window: int) -> tuple[list[list[tuple]], l
     return windows, current
 
 
-@lru_cache(maxsize=2)
-def _id_bytes(tokenizer_file: str) -> PreTokens:
-    """Little-endian 32-bit ids by pre-token; lives as long as the worker process."""
-    return PreTokens(encoder(tokenizer_file), lambda ids: np.array(ids, "<u4").tobytes())
-
-
 class _Rows:
     """Collects output pieces and numbers the sequences of one task."""
 
@@ -157,7 +150,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, block: int
     kind = narrow.schema["doc_id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _id_bytes(tokenizer_file)
+        encoder = batch_encoder(tokenizer_file)
         rows = _Rows(TaskContext.get().partitionId())
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         tails: dict[int, tuple] = {}  # by arrival: doc_id, tokens before the tail, ids, the document's tokens
@@ -174,9 +167,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, block: int
         for batch in batches:
             schema = schema or pa.schema([("doc_id", batch.schema[0].type), ("start", pa.int64()), ("length", pa.int64()),
                                           ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                first, *rest = BREAK.split(text.as_py())
-                ids = known.value(known.encoder.ids(first)) + b"".join(map(known.__getitem__, rest)) + end
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.each(batch.column(1))):
+                ids = found.astype("<u4").tobytes() + end
                 total = len(ids) // ID_BYTES
                 whole = total // window * window
                 for start in range(0, whole, window):
@@ -197,6 +189,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, block: int
             for placed in [*windows, last] if last else windows:
                 rows.add(sequence(placed))
             yield rows.take(schema)
+        tables.release_memory()
 
     return narrow.mapInArrow(place, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
