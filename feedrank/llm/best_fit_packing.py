@@ -57,6 +57,7 @@ def cut_long(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end: in
                     rows, held = [], 0
         if schema:
             yield take()
+        encoder.forget()
         tables.release_memory()
 
     return narrow.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary, ids_crc32 long, task int, place long")

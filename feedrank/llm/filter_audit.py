@@ -35,7 +35,8 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     E fails if a document with a smaller doc_id has the same text.  A null text is an empty one, a
     null source the part named by the empty string.  Repeated rows of one doc_id are separate
     documents, but not copies of each other.  Rows without doc_id come after all others: they are
-    copies of any document that has one.  A document is good or toxic if any of its labels says so.
+    copies of any document that has one, and have no labels.  A document is good or toxic if any of
+    its labels says so.
     Further columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))

@@ -189,6 +189,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, block: int
             for placed in [*windows, last] if last else windows:
                 rows.add(sequence(placed))
             yield rows.take(schema)
+        encoder.forget()
         tables.release_memory()
 
     return narrow.mapInArrow(place, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -111,9 +111,10 @@ class BatchEncoder:
     def __init__(self, tokenizer_file: str, most: int = 400_000, most_bytes: int = 16 << 20):
         self.encoder, self.most, self.most_bytes = Encoder(tokenizer_file), most, most_bytes
         self.token_bytes = self.encoder.token_bytes()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Frees what was remembered; tasks end with it, as their worker may idle for long."""
         self.known: dict[str, int] = {}
         self.ids, self.ends, self.bytes = np.zeros(1 << 16, np.uint32), np.zeros(1 << 12, np.int64), 0
 
@@ -149,7 +150,7 @@ class BatchEncoder:
     def _numbers(self, parts: pa.StringArray) -> np.ndarray:
         """Place of each part among the known ones, after encoding those that are new."""
         if len(self.known) + len(parts) > self.most or self.bytes > self.most_bytes:
-            self._forget()
+            self.forget()
         words = parts.to_pylist()
         numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(numbers < 0)
