@@ -62,7 +62,7 @@ def request_candidates(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     return materialize(joined.select(POST, USER, TIME, F.array_contains("_opened", F.col(POST)).alias(LABEL)))
 
 
-def _lookup(left_keys: DataFrame, right: DataFrame, by: list[str], payload: list[str], tiebreak: list[str]) -> DataFrame:
+def look_up(left_keys: DataFrame, right: DataFrame, by: list[str], payload: list[str], tiebreak: list[str]) -> DataFrame:
     """As-of lookup for distinct (by, time) points.
 
     The right side is first narrowed to the keys that have points (a semi-join), so only the
@@ -104,14 +104,14 @@ def post_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     history = materialize(_rows_of(log, cands, [POST]))
     post_pop = materialize(post_popularity_table(history))
     points = cands.select(POST, TIME).distinct()
-    found = materialize(_lookup(points, post_lookup_rows(history, post_pop), [POST], POST_LOOKUP_FEATURES, [USER]))
+    found = materialize(look_up(points, post_lookup_rows(history, post_pop), [POST], POST_LOOKUP_FEATURES, [USER]))
     return cands.join(found, on=[POST, TIME], how="left")
 
 
 def pair_lookup(cands: DataFrame, log: DataFrame) -> DataFrame:
     """The 9 viewer-post popularity features from the pair's latest row at or before each request."""
     pair_pop = materialize(user_post_popularity_table(_rows_of(log, cands, [POST, USER])))
-    found = materialize(_lookup(cands.select(*KEY).distinct(), pair_pop, [POST, USER], USER_POST_POPULARITY, []))
+    found = materialize(look_up(cands.select(*KEY).distinct(), pair_pop, [POST, USER], USER_POST_POPULARITY, []))
     return cands.join(found, on=KEY, how="left")
 
 
@@ -120,7 +120,7 @@ def look_up_features(cands: DataFrame, wide: DataFrame, features: list[str]) ->
     for by, names, tiebreak in (([USER], USER_FEATURES, [POST]), ([POST], POST_LOOKUP_FEATURES, [USER]), ([POST, USER], USER_POST_POPULARITY, [])):
         wanted = [c for c in names if c in features]
         if wanted:
-            found = materialize(_lookup(cands.select(*by, TIME).distinct(), wide, by, wanted, tiebreak))
+            found = materialize(look_up(cands.select(*by, TIME).distinct(), wide, by, wanted, tiebreak))
             cands = cands.join(found, on=[*by, TIME], how="left")
     return cands
 
@@ -201,7 +201,7 @@ def ratio_scored(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     cands = request_candidates(log, dates)
     pop = materialize(post_popularity_table(_rows_of(log, cands, [POST])).select(POST, TIME, "post_last_1d_ratio"))
     points = cands.select(POST, TIME).distinct()
-    found = materialize(_lookup(points, pop, [POST], ["post_last_1d_ratio"], []))
+    found = materialize(look_up(points, pop, [POST], ["post_last_1d_ratio"], []))
     scored = cands.join(found, on=[POST, TIME], how="left")
     return scored.withColumn("score", F.coalesce("post_last_1d_ratio", F.lit(0.0))).drop("post_last_1d_ratio")
 
@@ -230,7 +230,7 @@ def feature_staleness(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
         later = F.lit(1 if by == [USER] else 0)  # a microsecond on, a row is only found by later requests
         right = log.select(*by, F.timestamp_micros(F.unix_micros(TIME) + later).alias(TIME), F.col(TIME).alias("matched_at"))
         points = cands.select(*by, TIME).distinct()
-        found = _lookup(points, right, by, ["matched_at"], [])
+        found = look_up(points, right, by, ["matched_at"], [])
         ages = cands.join(found, on=[*by, TIME], how="left").select(
             F.lit(name).alias("lookup"),
             ((F.unix_micros(TIME) - F.unix_micros("matched_at")) / F.lit(3_600_000_000)).alias("age_hours"),
