@@ -348,6 +348,8 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents with one more column, ``cut``: kept (the remaining bytes), n_removed and n_spans (runs removed).
 
+    It takes the place of an earlier column of that name.
+
     A byte goes if a passage of 50 bytes that covers it also begins in a document with a smaller
     doc_id.  All passages are judged on the texts as they came.  Null texts are empty.  A row
     without doc_id keeps its text and takes nothing from others.  Repeated rows are cut alike, as
@@ -356,7 +358,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).select(F.col("doc_id").alias("_spans_of"), F.col("spans").alias("_spans")).hint("shuffle_hash")
     joined = docs.join(spans, docs["doc_id"] == F.col("_spans_of"), "left")
     cut = F.arrow_udf(_cut, "struct<kept binary, n_removed long, n_spans long>")
-    return joined.withColumn("cut", cut("text", "_spans")).drop("_spans", "_spans_of")
+    return joined.select(*[docs[column] for column in docs.columns if column != "cut"], cut(docs["text"], spans["_spans"]).alias("cut"))
 
 
 def whole_characters(kept: str) -> Column:
