@@ -16,7 +16,10 @@ from feedrank.session import output_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects (score below 0.5)."""
+    """Drops documents that the quality classifier rejects (score below 0.5).
+
+    A null text is judged as an empty one.  Repeated rows are judged alike.
+    """
     model = quality.train(docs, tables.read(spark, tables_dir, "labels"))
     return docs.where(quality.scorer(model)("text") >= 0.5)
 
@@ -24,7 +27,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each near-duplicate group, once.
 
-    Rows without doc_id stay, as no group is named after them.
+    Rows without doc_id stay, as no group is named after them.  Of several rows with one doc_id any one stays.
     """
     groups = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
@@ -34,12 +37,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes out passages that a document with a smaller doc_id holds; n_chars follows the text.
 
-    A document of which nothing is left stays as an empty one.
+    A document of which nothing is left stays as an empty one.  A null text stays null.  Repeated
+    rows are cut alike.
     """
-    left = repeated_passages.remove_repeats(docs)
+    others = F.struct(*[column for column in docs.columns if column not in ("doc_id", "text")]).alias("others")
+    left = repeated_passages.remove_repeats(docs.select("doc_id", "text", others))
     text = F.when(F.col("cut.n_removed") > 0, repeated_passages.whole_characters("cut.kept")).otherwise(F.col("text"))
-    count = F.when(F.col("cut.n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("text", text).withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = left.select("doc_id", text.alias("text"), "others", (F.col("cut.n_removed") > 0).alias("changed"))
+    count = F.when(F.col("changed"), F.char_length("text")).otherwise(F.col("others.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[count.alias(column) if column == "n_chars" else F.col(column) if column in ("doc_id", "text") else F.col("others")[column].alias(column)
+                        for column in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,13 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Rows without doc_id are taken once.
     """
     mixed = mixing.mix(docs.where("doc_id IS NOT NULL"))
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places all tokens into windows of 1,024."""
+    """Places all tokens into windows of 1,024.  A null or empty text is its end mark alone; repeated rows are packed as often as they come."""
     return packing.with_checksums(packing.pack(docs, default_tokenizer()))
 
 
