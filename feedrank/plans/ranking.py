@@ -11,8 +11,9 @@ Scores are ranked within the request with ties sharing the average rank.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrank import sql
@@ -384,38 +385,43 @@ def request_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return request_sizes(load_log(spark, tables_dir))
 
 
-def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored click model against the one-day open-ratio baseline on the same test requests."""
-    log = load_log(spark, tables_dir, stored=True)
-    model = load_model(spark, tables_dir)
-    feats = candidate_features(log)
-    both = feats.select(
-        *KEY,
-        LABEL,
-        F.round(F.coalesce("post_last_1d_ratio", F.lit(0.0)), SCORE_DECIMALS).alias("_s_ratio"),
-        F.round(model.score(), SCORE_DECIMALS).alias("_s_model"),
-    )
-    long = both.select(
-        *KEY, LABEL, F.inline(F.array(
-            F.struct(F.lit("post_last_1d_ratio").alias("scorer"), F.col("_s_ratio").alias("_rscore")),
-            F.struct(F.lit("click_model").alias("scorer"), F.col("_s_model").alias("_rscore")),
-        ))
-    )
+def scored_requests(feats: DataFrame, scorers: Mapping[str, Column]) -> DataFrame:
+    """Per scorer and request: candidates, opened posts, their summed rank, AP@10 and whether one is in the top ten."""
+    entries = [F.struct(F.lit(name).alias("scorer"), score.alias("_rscore")) for name, score in scorers.items()]
+    long = feats.select(*KEY, LABEL, F.inline(F.array(*entries)))
     ranked = average_rank(long, ["scorer", *REQUEST], "_rscore")
     order = [F.col("_rscore").desc(), F.col(POST).asc()]
     terms = precision_terms(ranked, ["scorer", *REQUEST], order, LABEL, [TOP_K])
-    stats = terms.groupBy("scorer", *REQUEST).agg(
+    return terms.groupBy("scorer", *REQUEST).agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(F.col(LABEL)).alias("opened"),
         F.sum(F.when(F.col(LABEL), F.col("rank"))).alias("_rank_sum"),
         F.sum(f"_ap_term_{TOP_K}").alias(f"ap_at_{TOP_K}"),
         F.max(F.when(F.col(LABEL) & (F.col("_pos") <= TOP_K), 1).otherwise(0)).alias(f"_hit_{TOP_K}"),
     )
-    return summarise(stats, ["scorer"]).select(
+
+
+def compare_scorers(feats: DataFrame, scorers: Mapping[str, Column]) -> DataFrame:
+    """Requests, mean rank, MAP@10 and hit rate of each scorer over the same candidates."""
+    return summarise(scored_requests(feats, scorers), ["scorer"]).select(
         "scorer", F.col("requests").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
     )
 
 
+def model_and_baseline(model: ClickModel) -> dict[str, Column]:
+    """The click model's score and the post's one-day open ratio, rounded."""
+    return {
+        "post_last_1d_ratio": F.round(F.coalesce("post_last_1d_ratio", F.lit(0.0)), SCORE_DECIMALS),
+        "click_model": F.round(model.score(), SCORE_DECIMALS),
+    }
+
+
+def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored click model against the one-day open-ratio baseline on the same test requests."""
+    log = load_log(spark, tables_dir, stored=True)
+    return compare_scorers(candidate_features(log), model_and_baseline(load_model(spark, tables_dir)))
+
+
 # DuckDB SQL stating what the jobs above return, used by the tests.
 _RANKED = f"""WITH {sql.LOG_CTE}, {sql.CANDIDATES_CTE}, {sql.CANDIDATE_FEATURES_CTE}, {sql.scored_cte("candidate_features")},
 ranked AS (
