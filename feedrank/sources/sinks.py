@@ -57,8 +57,10 @@ def read_latest(spark: SparkSession, path: str, partition_by: list[str], where=N
     """The rows of the newest version of each partition of a versioned table.
 
     ``where`` (a condition on partition columns) limits what is listed and read.  ``schema`` lets a
-    table be read of which no version has had any rows yet.
+    table be read that doesn't exist yet, or of which no version has had any rows: it has none.
     """
+    if schema is not None and not table_exists(spark, _versions_path(path)):
+        return spark.createDataFrame([], schema).drop(VERSION)
     stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if where is not None:
         stored = stored.where(where)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.time import hour_start, micros
 from feedrank.operators.trailing import counts_on_arrival
-from feedrank.schema import DAY_MICROS, KEY, LABEL, POST, TIME, WINDOWS
+from feedrank.schema import DAY_MICROS, KEY, LABEL, POST, TIME, USER, WINDOWS
 from feedrank.session import new_run_id
 from feedrank.sources.sinks import append_version, read_latest
 from feedrank.streaming.ingest import IngestBatches, read_line_stream, run_ingest
@@ -39,7 +39,7 @@ class HourlyCtr:
         append_version(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], new_run_id())
 
     def result(self, spark: SparkSession) -> DataFrame:
-        rows = read_latest(spark, self.path, ["batch_id"])
+        rows = read_latest(spark, self.path, ["batch_id"], schema="window_start timestamp, views long, clicks long, batch_id long, version string")
         totals = rows.groupBy("window_start").agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
         return totals.select(
             "window_start",
@@ -75,7 +75,9 @@ class LivePopularity:
         append_version(rows.select(*out).withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"], new_run_id())
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_latest(spark, self.path, ["batch_id"]).drop("batch_id")
+        counts = "".join(f"views_{name} long, clicks_{name} long, " for name in self.windows)
+        schema = f"line_id long, {POST} string, {USER} string, {TIME} timestamp, {counts}batch_id long, version string"
+        return read_latest(spark, self.path, ["batch_id"], schema=schema).drop("batch_id")
 
 
 def streaming_ctr(spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
