@@ -23,9 +23,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether path holds a Parquet table with files; storage faults are raised, not taken for a missing table."""
+    """Whether path holds a Parquet table with files; storage faults are raised, not taken for a missing table.
+
+    A pattern may match several tables, such as those of all runs of a job.
+    """
     try:
-        spark.read.parquet(path)
+        spark.read.option("recursiveFileLookup", True).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
