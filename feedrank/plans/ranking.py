@@ -178,7 +178,7 @@ def make_predictions(spark: SparkSession, tables_dir: str, output_root: str | No
     return spark.read.parquet(path).select(*KEY, "score", "rank", LABEL)
 
 
-def _stored_or_scored(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
+def stored_or_scored(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Predictions that ``make_predictions`` stored in the folder ``predicted``, or else newly made ones."""
     if predicted is None:
         return predictions(spark, tables_dir).select(*KEY, "score", "_rscore", "rank", LABEL)
@@ -194,7 +194,7 @@ def top_posts(scored: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
 
 def top_k_posts(spark: SparkSession, tables_dir: str, k: int = TOP_K, predicted: str | None = None) -> DataFrame:
     """The ten candidate posts with the highest stored-model score (rounded to 9 decimals) per request."""
-    return top_posts(_stored_or_scored(spark, tables_dir, predicted), "_rscore", k)
+    return top_posts(stored_or_scored(spark, tables_dir, predicted), "_rscore", k)
 
 
 def ratio_scored(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
@@ -276,7 +276,7 @@ def per_request(scored: DataFrame, rscore: str = "_rscore", ks: tuple[int, ...]
 
 def per_request_metrics(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Per test request: candidate count, opens, best rank of an opened post and AP@10 under the stored model."""
-    stats = per_request(_stored_or_scored(spark, tables_dir, predicted))
+    stats = per_request(stored_or_scored(spark, tables_dir, predicted))
     return stats.select(USER, TIME, "candidates", "opened", "best_rank", "ap_at_10")
 
 
@@ -295,7 +295,7 @@ def summarise(stats: DataFrame, group: list | None = None, k: int = TOP_K) -> Da
 def evaluate_predictions(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Mean rank, MAP@10 and hit rate at 10 of the stored model over all test requests (also logged)."""
     report = materialize(
-        summarise(per_request(_stored_or_scored(spark, tables_dir, predicted))).select(
+        summarise(per_request(stored_or_scored(spark, tables_dir, predicted))).select(
             F.col("requests").cast("long"), F.col("candidates").cast("long"), "mean_rank", "map_at_10", "hit_rate_at_10"
         )
     )
@@ -307,13 +307,13 @@ def evaluate_predictions(spark: SparkSession, tables_dir: str, predicted: str |
 
 def mean_rank(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Mean average-tie rank of the opened candidates under the stored model, pooled over requests."""
-    scored = _stored_or_scored(spark, tables_dir, predicted)
+    scored = stored_or_scored(spark, tables_dir, predicted)
     return scored.where(F.col(LABEL)).agg(F.count(F.lit(1)).alias("opened_rows"), F.avg("rank").alias("mean_rank"))
 
 
 def map_at_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (1, 5, 10), predicted: str | None = None) -> DataFrame:
     """Mean average precision of the stored model's rankings at cutoffs 1, 5 and 10, one row per k."""
-    stats = per_request(_stored_or_scored(spark, tables_dir, predicted), ks=ks)
+    stats = per_request(stored_or_scored(spark, tables_dir, predicted), ks=ks)
     one = stats.agg(F.count(F.lit(1)).alias("requests"), *[F.avg(f"ap_at_{k}").alias(f"m{k}") for k in ks])
     pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"m{k}").alias("map")) for k in ks])
     return one.select("requests", F.inline(pairs)).select("k", "requests", "map")
@@ -321,7 +321,7 @@ def map_at_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (1, 5,
 
 def ranking_by_day(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Daily request count, pooled mean rank and MAP@10 of the stored model over the test days."""
-    stats = per_request(_stored_or_scored(spark, tables_dir, predicted)).withColumn("day", utc_date(TIME))
+    stats = per_request(stored_or_scored(spark, tables_dir, predicted)).withColumn("day", utc_date(TIME))
     return summarise(stats, ["day"]).select("day", "requests", "mean_rank", "map_at_10")
 
 
@@ -337,7 +337,7 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
 
 def score_calibration(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """The stored model's predicted open probability against the observed open rate in ten score bands."""
-    return calibration(_stored_or_scored(spark, tables_dir, predicted))
+    return calibration(stored_or_scored(spark, tables_dir, predicted))
 
 
 def roc_auc(scored: DataFrame, score: str = "_rscore", resolution: int = 1_000_000) -> DataFrame:
@@ -368,7 +368,7 @@ def roc_auc(scored: DataFrame, score: str = "_rscore", resolution: int = 1_000_0
 
 def roc_auc_scores(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Area under the ROC curve of the stored model's rounded scores on the test candidates."""
-    return roc_auc(_stored_or_scored(spark, tables_dir, predicted))
+    return roc_auc(stored_or_scored(spark, tables_dir, predicted))
 
 
 def request_sizes(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
