@@ -22,6 +22,8 @@ STEP = 16
 CAUTION = 2.1
 #: Vectors and queries of one list that are searched together; larger lists are split.
 VECTORS_TOGETHER, QUERIES_TOGETHER = 8192, 1024
+#: Likenesses held at a time while the centres are fitted (16 MB of doubles).
+LIKENESSES = 1 << 21
 
 
 def usable(vector: Column) -> Column:
@@ -30,6 +32,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def slices(rows: int, width: int) -> Iterator[slice]:
+    """Consecutive slices of ``rows`` rows that hold about LIKENESSES values when each row has ``width``."""
+    step = max(1, LIKENESSES // max(1, width))
+    return (slice(at, at + step) for at in range(0, rows, step))
+
+
+def nearest_centre(vectors: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """The centre each vector is most alike; memory doesn't grow with vectors times centres."""
+    found = [(vectors[part] @ middle.T).argmax(axis=1) for part in slices(len(vectors), len(middle))]
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
@@ -39,7 +53,7 @@ def centres(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
     """Directions of ``lists`` clusters of unit vectors (spherical k-means); empty clusters keep their old centre."""
     found = sample[np.random.default_rng(SEED).choice(len(sample), lists, replace=False)]
     for _ in range(rounds):
-        nearest = (sample @ found.T).argmax(axis=1)
+        nearest = nearest_centre(sample, found)
         sums = np.zeros_like(found)
         np.add.at(sums, nearest, sample)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -49,13 +63,15 @@ def centres(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
 
 def probes_needed(sample: np.ndarray, middle: np.ndarray, k: int) -> int:
     """How many of the nearest lists hold a share COVERED of the k nearest neighbours, by brute force within the sample."""
-    queries = sample[:CALIBRATED_ON]
-    likeness = queries @ sample.T
-    likeness[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-    near = np.argpartition(-likeness, min(k, len(sample)) - 1, axis=1)[:, :k]
-    place = np.argsort(np.argsort(-(queries @ middle.T), axis=1), axis=1)
-    filed = (sample @ middle.T).argmax(axis=1)
-    return int(np.quantile(np.take_along_axis(place, filed[near], axis=1), COVERED)) + 1
+    queries, filed, places = sample[:CALIBRATED_ON], nearest_centre(sample, middle), []
+    for part in slices(len(queries), len(sample)):
+        own = np.arange(len(queries))[part]
+        likeness = queries[part] @ sample.T
+        likeness[np.arange(len(own)), own] = -np.inf
+        near = np.argpartition(-likeness, min(k, len(sample)) - 1, axis=1)[:, :k]
+        place = np.argsort(np.argsort(-(queries[part] @ middle.T), axis=1), axis=1)
+        places.append(np.take_along_axis(place, filed[near], axis=1))
+    return int(np.quantile(np.concatenate(places), COVERED)) + 1
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -105,13 +121,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sound = sound.where(F.size("embedding") == dimensions)
     lists = int(min(MOST_LISTS, max(1, total // LIST_SIZE)))
     fitted = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(lists * TRAINED_PER_LIST if lists > 1 else 1).select("embedding").toArrow()
-    sample = unit(_matrix(fitted["embedding"].combine_chunks(), dimensions)) if total else np.zeros((0, dimensions))
+    sample = np.concatenate([unit(_matrix(chunk, dimensions)) for chunk in fitted["embedding"].chunks if len(chunk)]) if total else np.zeros((0, dimensions))
+    del fitted
     middle = centres(sample, lists) if lists > 1 else np.ones((1, dimensions))
     probes = probes_needed(sample, middle, k) if lists > 1 else 1
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = (unit(_matrix(batch.column(1), dimensions)) @ middle.T).argmax(axis=1)
+            near = nearest_centre(unit(_matrix(batch.column(1), dimensions)), middle)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.int32())], names=["vec_id", "embedding", "list"])
 
     filed = tables.materialize(sound.mapInArrow(file, "vec_id long, embedding array<double>, list int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -242,6 +243,19 @@ def test_quality_on_held_out_labels(spark, sf01, empty):
     assert [r[0] for r in spark.createDataFrame([(None,), ("x",)], "t string").select(quality.scorer(model)("t")).collect()] == [0.5, 0.5]
 
 
+def test_centres_are_fitted_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    sample = neighbours.unit(rng.standard_normal((30_000, 8)))
+    tracemalloc.start()
+    middle = neighbours.centres(sample, 1_000, rounds=1)
+    probes = neighbours.probes_needed(sample, middle, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all likenesses of vectors and centres at once are 240 MB
+    assert (neighbours.nearest_centre(sample[:500], middle) == (sample[:500] @ middle.T).argmax(axis=1)).all()
+    assert 1 <= probes <= 1_000
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(3)
     points = rng.standard_normal((2000, 24)) + 3 * rng.standard_normal((20, 24))[rng.integers(0, 20, 2000)]
