@@ -3,22 +3,21 @@
 For every distinct (key, t) of an event table the operator returns, for each window w, the
 number of events of the same key with ``t - w <= t' < t`` and how many of those are flagged.
 
-A bounded sliding frame (``rangeBetween(-w, -1)``) re-aggregates as it moves and a window
-partitioned by the key alone puts a popular post in one task.  Instead the count is split as
-
-    C(x) = #events of the key with t' < x
-         = (events in whole time buckets before bucket(x))      -- small per-key bucket table
-         + (events in bucket(x) with t' < x)                    -- window within (key, bucket)
-
-and ``count(t - w <= t' < t) = C(t) - C(t - w)``.  The within-bucket part is a running sum
-over the events of one (key, bucket) with probe rows for each ``t - w`` merged in; the
-bucket part is a running sum over at most (time span / bucket width) rows per key.  Events
-are first pre-aggregated to one row per (key, t), so the shuffles carry counts, not rows.
+A bounded sliding frame (``rangeBetween(-w, -1)``) re-aggregates as it moves.  Instead, with
+C(x) the number of events of the key before x, the count is ``C(t) - C(t - w)``: one running sum
+over the key's events, with a probe row for each ``t - w`` merged in.  Events are dealt out by
+key once; the probes are made after that, so they never cross the network.
+
+A key with very many events is dealt out by time of day as well.  All windows are whole multiples
+of one period (a day), so an event and its probes fall into the same slot of that period and stay
+together.  Each part also gets the totals of the key's other slots, one row per slot and period,
+and so its running sum is C(x) again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,37 @@ from feedrank.functions.time import micros
 from feedrank.schema import HOUR_MICROS
 from feedrank.session import materialize
 
+#: Events of one key that a task may take; a key with more is spread over the time of day.
+CROWDED = 250_000
+
+
+def crowded_keys(events: DataFrame, keys: list[str], most: int) -> DataFrame | None:
+    """Keys with more than ``most`` events (few, by their definition), or None.
+
+    A key can only be among them if its first columns alone are, so these are counted first.
+    """
+    found = None
+    for depth in range(1, len(keys) + 1):
+        held = events if found is None else events.join(F.broadcast(found), on=keys[: depth - 1], how="left_semi")
+        crowded = held.groupBy(*keys[:depth]).count().where(F.col("count") > most).select(*keys[:depth])
+        rows = crowded.collect()
+        if not rows:
+            return None
+        found = events.sparkSession.createDataFrame(rows, crowded.schema)
+    return found
+
+
+def spread_by_slot(events: DataFrame, keys: list[str], crowded: DataFrame, width: int, slots: int) -> DataFrame:
+    """Events with a ``_part``: the slot of the period for crowded keys, which also get their other slots' totals."""
+    marked = events.join(F.broadcast(crowded.withColumn("_crowded", F.lit(True))), on=keys, how="left")
+    marked = marked.withColumn("_slot", F.floor(F.col("_x") / F.lit(width)))
+    own = F.when(F.col("_crowded"), F.pmod("_slot", F.lit(slots))).otherwise(F.lit(-1)).cast("long")
+    totals = marked.where("_crowded").groupBy(*keys, "_slot").agg(F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
+    totals = totals.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
+    others = totals.where(F.col("_part") != F.pmod("_slot", F.lit(slots))).withColumn("_x", F.col("_slot") * F.lit(width))
+    columns = [*keys, "_part", "_x", "_n", "_k"]
+    return marked.withColumn("_part", own).select(*columns, F.lit(True).alias("_event")).unionByName(others.select(*columns, F.lit(False).alias("_event")))
+
 
 def trailing_counts(
     events: DataFrame,
@@ -36,88 +66,61 @@ def trailing_counts(
     windows: Mapping[str, int],
     bucket_micros: int = HOUR_MICROS,
     weight_col: str | None = None,
+    most: int = CROWDED,
 ) -> DataFrame:
     """Counts of earlier events and flagged events per window, one row per distinct (keys, time).
 
     ``windows`` maps a window name to its width in microseconds.  Output columns are the keys,
     ``time_col``, and ``_views_<name>`` / ``_clicks_<name>`` for each window.  With
     ``weight_col`` (0 or 1 per row) only weighted rows are counted, while every row still
-    yields an output point: a way to ask for counts at instants that are not events.
+    yields an output point: a way to ask for counts at instants that are not events.  Events
+    without a key or time are left out.  Keys with more than ``most`` events are spread over slots
+    of about ``bucket_micros``.
     """
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    points = (
-        events.groupBy(*keys, time_col)
-        .agg(
-            F.sum(weight).alias("_n"),
-            F.sum(F.when(F.col(flag_col), weight).otherwise(F.lit(0).cast("long"))).alias("_k"),
-        )
-        .select(*keys, micros(time_col).alias("_origin"), "_n", "_k")
-    )
-    # One pass emits, per point, its data row (kind 1) and one probe row per window at t - w
-    # (kind 0), so the points are computed once.
-    specs = [F.struct(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("w"), F.lit(0).cast("long").alias("width"))]
-    specs += [
-        F.struct(F.lit(0).alias("kind"), F.lit(name).alias("w"), F.lit(width).cast("long").alias("width"))
-        for name, width in windows.items()
-    ]
-    rows = points.select(*keys, "_origin", "_n", "_k", F.explode(F.array(*specs)).alias("_p")).select(
-        *keys,
-        (F.col("_origin") - F.col("_p.width")).alias("_x"),
-        F.col("_p.kind").alias("_kind"),
-        F.col("_p.w").alias("_w"),
-        "_origin",
-        F.when(F.col("_p.kind") == 1, F.col("_n")).otherwise(F.lit(0).cast("long")).alias("_n"),
-        F.when(F.col("_p.kind") == 1, F.col("_k")).otherwise(F.lit(0).cast("long")).alias("_k"),
-    )
-    rows = rows.withColumn("_b", F.floor(F.col("_x") / F.lit(bucket_micros)))
-
-    # Probes sort before data at the same instant, so a running sum at a probe counts t' < x.
-    # The same partitioning also gives each bucket's totals.
-    bucket = Window.partitionBy(*keys, "_b")
-    within = bucket.orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.select(
-        *keys,
-        "_b",
-        "_kind",
-        "_w",
-        "_origin",
-        (F.sum("_n").over(within) - F.col("_n")).alias("_in_n"),
-        (F.sum("_k").over(within) - F.col("_k")).alias("_in_k"),
-        F.sum("_n").over(bucket).alias("_bn"),
-        F.sum("_k").over(bucket).alias("_bk"),
-        F.row_number().over(bucket.orderBy("_x", "_kind")).alias("_first"),
+    flagged = F.when(F.col(flag_col), weight).otherwise(F.lit(0).cast("long"))
+    rows = events.dropna(subset=[*keys, time_col]).select(*keys, micros(time_col).alias("_x"), weight.alias("_n"), flagged.alias("_k"))
+    crowded, group = crowded_keys(rows, keys, most), list(keys)
+    if crowded is None:
+        rows = rows.withColumn("_event", F.lit(True))
+    else:
+        period = gcd(*windows.values())
+        width = gcd(period, bucket_micros)
+        rows, group = spread_by_slot(rows, keys, crowded, width, period // width), [*keys, "_part"]
+    points = rows.repartition(*group).groupBy(*group, F.col("_x").alias("_origin")).agg(
+        F.sum("_n").alias("_n"), F.sum("_k").alias("_k"), F.max("_event").alias("_event")
     )
 
-    # Per-key running totals over whole buckets: at most (span / bucket width) rows per key.
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = rows.where(F.col("_first") == 1).select(
-        *keys,
-        "_b",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_pre_n"),
-        F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_pre_k"),
-    )
-    counted = rows.join(buckets, on=[*keys, "_b"], how="inner").select(
-        *keys,
-        "_kind",
-        "_w",
+    # Per point, its data row (without a window) and one probe row per window at t - w.
+    data = F.struct(F.lit(None).cast("string").alias("w"), F.lit(0).cast("long").alias("width"))
+    probes = [F.struct(F.lit(name).alias("w"), F.lit(width).cast("long").alias("width")) for name, width in windows.items()]
+    made = points.withColumn("_p", F.explode(F.when(F.col("_event"), F.array(data, *probes)).otherwise(F.array(data))))
+    is_data = F.col("_p.w").isNull()
+    made = made.select(
+        *group,
         "_origin",
-        (F.col("_pre_n") + F.col("_in_n")).alias("_cn"),
-        (F.col("_pre_k") + F.col("_in_k")).alias("_ck"),
+        "_event",
+        F.col("_p.w").alias("_w"),
+        (F.col("_origin") - F.col("_p.width")).alias("_x"),
+        is_data.alias("_data"),
+        *[F.when(is_data, F.col(c)).otherwise(F.lit(0).cast("long")).alias(c) for c in ("_n", "_k")],
     )
+    # Probes sort before data at the same instant, so a running sum at a probe counts t' < x.
+    within = Window.partitionBy(*group).orderBy("_x", "_data").rowsBetween(Window.unboundedPreceding, 0)
+    counted = made.select(
+        *group, "_origin", "_event", "_w", *[(F.sum(c).over(within) - F.col(c)).alias(f"_c{c}") for c in ("_n", "_k")]
+    ).where("_event")
 
-    aggs = [
-        F.max(F.when(F.col("_kind") == 1, F.col("_cn"))).alias("_now_n"),
-        F.max(F.when(F.col("_kind") == 1, F.col("_ck"))).alias("_now_k"),
-    ]
-    for name in windows:
-        aggs.append(F.max(F.when(F.col("_w") == name, F.col("_cn"))).alias(f"_at_n_{name}"))
-        aggs.append(F.max(F.when(F.col("_w") == name, F.col("_ck"))).alias(f"_at_k_{name}"))
-    pivoted = counted.groupBy(*keys, "_origin").agg(*aggs)
+    aggs = []
+    for total in ("_c_n", "_c_k"):
+        aggs.append(F.max(F.when(F.col("_w").isNull(), F.col(total))).alias(f"{total}_now"))
+        aggs += [F.max(F.when(F.col("_w") == name, F.col(total))).alias(f"{total}_{name}") for name in windows]
+    pivoted = counted.groupBy(*group, "_origin").agg(*aggs)
 
     out = [*keys, F.timestamp_micros("_origin").alias(time_col)]
     for name in windows:
-        out.append((F.col("_now_n") - F.col(f"_at_n_{name}")).alias(f"_views_{name}"))
-        out.append((F.col("_now_k") - F.col(f"_at_k_{name}")).alias(f"_clicks_{name}"))
+        out.append((F.col("_c_n_now") - F.col(f"_c_n_{name}")).alias(f"_views_{name}"))
+        out.append((F.col("_c_k_now") - F.col(f"_c_k_{name}")).alias(f"_clicks_{name}"))
     return pivoted.select(*out)
 
 
@@ -140,7 +143,7 @@ def counts_on_arrival(
     highest binary digit in which they differ, it has a 0 and the other a 1.  So for each digit,
     rows that agree on all higher digits form a group, in which those with a 1 count those with a
     0.  A row thus takes part in as many groups as its key's numbers have digits, and a popular
-    key is spread over the same time buckets as in ``trailing_counts``.
+    key is spread over the time of day as in ``trailing_counts``.
     """
     numbered = materialize(new.orderBy(key, *arrival).withColumn("_id", F.monotonically_increasing_id()))
     # The id holds the partition above bit 33 and the position below; move both together.

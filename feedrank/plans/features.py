@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedrank import sql
 from feedrank.functions.children import age_years, eldest_is_older, same_age_children, same_age_month_children
 from feedrank.plans.log import load_log
-from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table
+from feedrank.plans.popularity import join_popularity, post_popularity_table, user_post_popularity_table
 from feedrank.schema import (
     AFFINITY_FEATURES,
     FEATURE_COLUMNS,
@@ -59,8 +59,7 @@ def wide_features(log: DataFrame, keep_label: bool = False) -> DataFrame:
     post = post_popularity_table(log)
     pair = user_post_popularity_table(log)
     rows = log.select(*KEY, *USER_FEATURES, *POST_BASE_FEATURES, *affinity_flags(), *([LABEL] if keep_label else []))
-    joined = rows.join(post, on=[POST, TIME], how="left").join(pair, on=KEY, how="left")
-    return joined.select(*KEY, *FEATURE_COLUMNS, *([LABEL] if keep_label else []))
+    return join_popularity(rows, post, pair).select(*KEY, *FEATURE_COLUMNS, *([LABEL] if keep_label else []))
 
 
 def select_feature_groups(features: DataFrame, groups: list[str]) -> DataFrame:
@@ -91,7 +90,7 @@ def build_features(spark: SparkSession, tables_dir: str, output_root: str | None
         write_table(pair.select(*KEY, *popularity_columns("user_post", {name: days})), f"{root}/user_post_popularity_{name}")
 
     rows = log.select(*KEY, *USER_FEATURES, *POST_BASE_FEATURES, *affinity_flags())
-    wide = rows.join(post, on=[POST, TIME], how="left").join(pair, on=KEY, how="left")
+    wide = join_popularity(rows, post, pair)
     write_table(wide.select(*KEY, *FEATURE_COLUMNS), f"{root}/features")
     return spark.read.parquet(f"{root}/features")
 

@@ -98,13 +98,17 @@ def stack_popularity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_popularity(log: DataFrame) -> DataFrame:
     """Every log row with its post popularity (by post and instant) and user-post popularity (by KEY)."""
-    post = post_popularity_table(log)
-    pair = user_post_popularity_table(log)
-    return (
-        log.join(post, on=[POST, TIME], how="left")
-        .join(pair, on=KEY, how="left")
-        .select(*LOG_COLUMNS, *POST_POPULARITY, *USER_POST_POPULARITY)
-    )
+    return join_popularity(log, post_popularity_table(log), user_post_popularity_table(log)).select(*LOG_COLUMNS, *POST_POPULARITY, *USER_POST_POPULARITY)
+
+
+def join_popularity(rows: DataFrame, post: DataFrame, pair: DataFrame) -> DataFrame:
+    """Log rows with both popularity tables joined to them.
+
+    The tables have about as many rows as the log, though few columns.  Judged by the size of the
+    log's files they can look small enough to broadcast, so merge joins are asked for.  The join
+    on KEY comes first: the deduplicated log is dealt out by KEY already.
+    """
+    return rows.join(pair.hint("merge"), on=KEY, how="left").join(post.hint("merge"), on=[POST, TIME], how="left")
 
 
 def enrich_with_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from feedrank.functions.children import age_years, eldest_is_older, same_age_chi
 from feedrank.functions.time import creation_date, from_yesterday
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.ranking import average_rank, precision_terms
-from feedrank.operators.trailing import counts_on_arrival, trailing_counts
+from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailing_counts
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
-from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table
+from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table, with_popularity
 from feedrank.plans.profiling import correlations
 from feedrank.schema import DAY_MICROS, LOG_SCHEMA
 
@@ -108,6 +108,31 @@ def test_trailing_counts_match_brute_force_on_a_hot_key(spark):
             assert r[f"_clicks_{name}"] == sum(inside)
 
 
+def test_trailing_counts_of_crowded_keys_are_spread(spark):
+    rows = [(i, "hot" if i % 4 else "quiet", f"u{i % 3}", f"2023-01-{1 + (i * 37) % 28:02d} {(i * 5) % 24:02d}:{(i * 11) % 60:02d}:00", i % 3 == 0, {}) for i in range(400)]
+    log = log_rows(spark, rows)
+    windows = {"1d": DAY_MICROS, "7d": 7 * DAY_MICROS}
+    for keys in (["trackable_id"], ["trackable_id", "user_id"]):
+        count = lambda most: trailing_counts(log, keys, "tracker_created_at", "has_been_opened", windows, most=most)
+        assert sorted(count(90).collect()) == sorted(count(1000).collect())
+    found = crowded_keys(log, ["trackable_id", "user_id"], 90)
+    assert {tuple(r) for r in found.collect()} == {("hot", "u0"), ("hot", "u1"), ("hot", "u2")}
+    assert crowded_keys(log, ["trackable_id", "user_id"], 200) is None
+
+
+def test_trailing_counts_shuffle_each_event_once(spark):
+    log = log_rows(spark, WINDOW_ROWS)
+    plan = user_post_popularity_table(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_popularity_is_never_broadcast_by_the_size_of_the_logs_files(spark, tmp_path):
+    log_rows(spark, WINDOW_ROWS).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))  # a tiny file
+    plan = with_popularity(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_popularity_ignores_later_labels(spark):
     base = log_rows(spark, WINDOW_ROWS)
     flipped = base.withColumn(
