@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.time import utc_date
 from feedrank import sql
-from feedrank.operators.dedup import keep_first
+from feedrank.operators.dedup import keep_first_of_repeats
 from feedrank.schema import KEY, LABEL, LOG_COLUMNS, POST, SEQ, TIME, TRACKER_COLUMNS, USER
 from feedrank.session import ensure_checkpoint_dir, output_dir
 from feedrank.sources.sinks import write_table
@@ -25,7 +25,7 @@ FILES_PER_DAY = 4
 
 def deduplicated_log(raw: DataFrame) -> DataFrame:
     """One row per KEY: the line with the smallest ingest_seq, all 40 columns unchanged."""
-    return keep_first(raw, KEY, [SEQ]).select(*LOG_COLUMNS)
+    return keep_first_of_repeats(raw, KEY, [SEQ]).select(*LOG_COLUMNS)
 
 
 def load_log(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedrank.functions.children import age_years, eldest_is_older, same_age_children, same_age_month_children
 from feedrank.functions.time import creation_date, from_yesterday
 from feedrank.operators.asof import asof_backward
+from feedrank.operators.dedup import keep_first_of_repeats
 from feedrank.operators.ranking import average_rank, precision_terms
 from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailing_counts
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
@@ -337,3 +338,13 @@ def test_counts_on_arrival_equal_brute_force(spark, with_history):
             inside = [r for r in known if row["minute"] - width <= r[3] < row["minute"]]
             assert row[f"_views_{name}"] == len(inside)
             assert row[f"_clicks_{name}"] == sum(r[4] for r in inside)
+
+
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, tmp_path):
+    rows = [(k % 90, k, "x" * 50) for k in range(100)] + [(5, 105, "same"), (5, 105, "same")]
+    spark.createDataFrame(rows, "k int, seq int, wide string").write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    for most in (1000, 3):  # 11 keys repeat: compared alone, or with all others
+        got = keep_first_of_repeats(table, ["k"], ["seq"], most)
+        assert sorted((r["k"], r["seq"]) for r in got.collect()) == [(k, k) for k in range(90)]
+        assert ("Exchange" in got._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")) == (most == 3)
