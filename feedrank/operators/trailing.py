@@ -87,7 +87,9 @@ def trailing_counts(
         period = gcd(*windows.values())
         width = gcd(period, bucket_micros)
         rows, group = spread_by_slot(rows, keys, crowded, width, period // width), [*keys, "_part"]
-    points = rows.repartition(*group).groupBy(*group, F.col("_x").alias("_origin")).agg(
+    # Each event becomes several rows below.  A set number of parts keeps Spark from merging them by the size they have before that.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = rows.repartition(parts, *group).groupBy(*group, F.col("_x").alias("_origin")).agg(
         F.sum("_n").alias("_n"), F.sum("_k").alias("_k"), F.max("_event").alias("_event")
     )
 
