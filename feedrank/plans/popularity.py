@@ -98,19 +98,19 @@ def stack_popularity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_popularity(log: DataFrame) -> DataFrame:
     """Every log row with its post popularity (by post and instant) and user-post popularity (by KEY)."""
-    post, pair = post_popularity_table(log).hint("merge"), user_post_popularity_table(log).hint("merge")
-    # The deduplicated log is dealt out by KEY already, so that join comes first.
-    joined = log.join(pair, on=KEY, how="left").join(post, on=[POST, TIME], how="left")
+    joined = join_popularity(log, post_popularity_table(log), user_post_popularity_table(log))
     return joined.select(*LOG_COLUMNS, *POST_POPULARITY, *USER_POST_POPULARITY)
 
 
 def join_popularity(rows: DataFrame, post: DataFrame, pair: DataFrame) -> DataFrame:
-    """Rows of a stored log with both popularity tables joined to them, dealt out by KEY.
+    """Rows of a log with both popularity tables joined to them, dealt out by KEY.
 
+    The narrow tables are joined to each other first, so the wide rows are shuffled only once.
     The tables have about as many rows as the log, though few columns.  Judged by the size of the
     log's files they can look small enough to broadcast, so merge joins are asked for.
     """
-    return rows.join(post.hint("merge"), on=[POST, TIME], how="left").join(pair.hint("merge"), on=KEY, how="left")
+    both = pair.join(post.hint("merge"), on=[POST, TIME], how="left")
+    return rows.join(both.hint("merge"), on=KEY, how="left")
 
 
 def enrich_with_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -22,7 +23,7 @@ from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailin
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
-from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table, with_popularity
+from feedrank.plans.popularity import join_popularity, post_popularity_table, user_post_popularity_table, with_popularity
 from feedrank.plans.profiling import correlations
 from feedrank.schema import DAY_MICROS, LOG_SCHEMA
 
@@ -348,3 +349,15 @@ def test_only_rows_that_may_repeat_are_shuffled_whole(spark, tmp_path):
         got = keep_first_of_repeats(table, ["k"], ["seq"], most)
         assert sorted((r["k"], r["seq"]) for r in got.collect()) == [(k, k) for k in range(90)]
         assert ("Exchange" in got._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")) == (most == 3)
+
+
+def test_counting_keeps_its_number_of_tasks(spark):
+    # Each event becomes four rows after the shuffle, which its size doesn't show.
+    plan = post_popularity_table(log_rows(spark, WINDOW_ROWS))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_wide_rows_are_shuffled_once_for_popularity(spark, capsys):
+    log = log_rows(spark, WINDOW_ROWS).withColumn("wide", F.rand())
+    join_popularity(log, post_popularity_table(log), user_post_popularity_table(log)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bwide#", capsys.readouterr().out)) == 1
