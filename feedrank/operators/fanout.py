@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fanout_join(big: DataFrame, small: DataFrame, on: list[tuple[str, str]], salts: int | None = None) -> DataFrame:
+def fanout_join(big: DataFrame, small: DataFrame, on: list[tuple[str, str]], salts: int | None = None, keep_salt: bool = False) -> DataFrame:
     """Inner join ``big`` to ``small`` on pairs (big column, small column).
 
     Each big row gets a salt from a hash of its columns, and small rows come once per salt, so no
-    task holds more than its share of a day.
+    task holds more than its share of a day.  All that a big row gets is made in one task: with
+    ``keep_salt``, later steps that also group by the big columns of ``on`` and ``_salt`` need no shuffle.
     """
-    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts or parts
     hashed = [f.name for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]  # maps have no hash
     left = big.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salts)))
     right = small.withColumn("_salt_of", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     same = [left[b] == right[s] for b, s in on] + [left["_salt"] == right["_salt_of"]]
-    return left.join(right, on=same, how="inner").drop("_salt", "_salt_of")
+    # Far more rows come out than go in, so Spark must not merge parts by what goes in.
+    left = left.repartition(parts, *[b for b, _ in on], "_salt")
+    joined = left.join(right.hint("merge"), on=same, how="inner").drop("_salt_of")
+    return joined if keep_salt else joined.drop("_salt")

@@ -52,6 +52,8 @@ SLOT_MICROS = DAY_MICROS // SLOTS_A_DAY
 BEFORE_ALL, AFTER_ALL = -(1 << 62), 1 << 62
 SCORE_DECIMALS = 9
 TOP_K = 10
+#: Candidates are made in tasks that each take whole requests, by these columns of the request.
+DEALT = ["_cand_date", "_at_slot", "_salt"]
 
 
 def day_requests(pool: DataFrame, dates: SplitDates = DATES) -> DataFrame:
@@ -125,10 +127,15 @@ def with_posts(requests: DataFrame, states: DataFrame) -> DataFrame:
     timed = requests.withColumn("_at_slot", F.floor(at / F.lit(SLOT_MICROS)))
     # Requests are spread over the slots of their days already; a few salts split busy ones.
     salts = 1 + int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16
-    joined = fanout_join(timed, states, [("_cand_date", "creation_date"), ("_at_slot", "_slot")], salts)
+    joined = fanout_join(timed, states, [("_cand_date", "creation_date"), ("_at_slot", "_slot")], salts, keep_salt=True)
     return joined.where((F.col("_from") <= at) & (at < F.col("_until")))
 
 
+def by_request(cands: DataFrame) -> list[str]:
+    """Columns that group candidates by request, without a shuffle if they are still where they were made."""
+    return [*[c for c in DEALT if c in cands.columns], *REQUEST]
+
+
 def seen_pairs(requests: DataFrame, posts: DataFrame, log: DataFrame) -> DataFrame:
     """KEY of the candidates whose viewer has an impression of the post anywhere in the log; all others have no history."""
     pairs = log.select(USER, POST).distinct().join(posts.hint("shuffle_hash"), on=POST).withColumnRenamed("creation_date", "_cand_date")
@@ -222,19 +229,22 @@ def with_pair_popularity(requests: DataFrame, posts: DataFrame, log: DataFrame)
 
 
 def candidate_features(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
-    """Candidates with all 49 features looked up as of the request time."""
+    """Candidates with all 49 features looked up as of the request time, and the columns they are dealt out by.
+
+    They grow with requests times posts, so they are not stored: jobs rank them where they are made.
+    """
     requests, posts = requests_and_posts(log, dates)
     known = with_pair_popularity(user_lookup(requests, log), posts, log)
     found = with_posts(known, post_feature_states(posts, log))
     of_post, of_pair = fields(F.col("_v"), POST_LOOKUP_FEATURES), fields(F.col("_pairs")[F.col(POST)], USER_POST_POPULARITY)
-    return stored_copy(found.select(*KEY, opened(), *USER_FEATURES, *of_post, *of_pair))
+    return found.select(*DEALT, *KEY, opened(), *USER_FEATURES, *of_post, *of_pair)
 
 
 def scored_candidates(log: DataFrame, model: ClickModel, dates: SplitDates = DATES) -> DataFrame:
     """Candidates with features, the model score and the average-tie rank of the rounded score."""
     feats = candidate_features(log, dates)
     scored = feats.withColumn("score", model.score()).withColumn("_rscore", F.round("score", SCORE_DECIMALS))
-    return average_rank(scored, REQUEST, "_rscore")
+    return average_rank(scored, by_request(scored), "_rscore")
 
 
 def asof_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,14 +291,14 @@ def make_predictions(spark: SparkSession, tables_dir: str, output_root: str | No
 def stored_or_scored(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
     """Predictions that ``make_predictions`` stored in the folder ``predicted``, or else newly made ones."""
     if predicted is None:
-        return predictions(spark, tables_dir).select(*KEY, "score", "_rscore", "rank", LABEL)
+        return predictions(spark, tables_dir).select(*DEALT, *KEY, "score", "_rscore", "rank", LABEL)
     stored = spark.read.parquet(predicted)
     return stored.select(*KEY, "score", F.round("score", SCORE_DECIMALS).alias("_rscore"), "rank", LABEL)
 
 
 def top_posts(scored: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
     """The k best candidates of each request by score, ties by trackable_id; position from 1."""
-    best = top_k(scored, REQUEST, [F.col(score).desc(), F.col(POST).asc()], k)
+    best = top_k(scored, by_request(scored), [F.col(score).desc(), F.col(POST).asc()], k)
     return best.select(USER, TIME, "position", POST, F.col(score).alias("score"), LABEL)
 
 
@@ -302,7 +312,7 @@ def ratio_scored(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     requests, posts = requests_and_posts(log, dates)
     states = post_states(posts, post_popularity_table(_rows_of(log, posts, [POST])), ["post_last_1d_ratio"], [])
     score = F.coalesce(F.col("_v")["post_last_1d_ratio"], F.lit(0.0)).alias("score")
-    return with_posts(requests, states).select(*KEY, opened(), score)
+    return with_posts(requests, states).select(*DEALT, *KEY, opened(), score)
 
 
 def daily_feed_top10(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -312,7 +322,8 @@ def daily_feed_top10(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Da
 
 def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each request's candidates by trailing one-day open ratio, ties sharing the average rank."""
-    ranked = average_rank(ratio_scored(load_log(spark, tables_dir, stored=True)), REQUEST, "score")
+    scored = ratio_scored(load_log(spark, tables_dir, stored=True))
+    ranked = average_rank(scored, by_request(scored), "score")
     return ranked.select(*KEY, "score", "rank", LABEL)
 
 
@@ -356,7 +367,8 @@ def per_request(scored: DataFrame, rscore: str = "_rscore", ks: tuple[int, ...]
     Candidates are ordered by rounded score descending, ties by trackable_id ascending.
     """
     order = [F.col(rscore).desc(), F.col(POST).asc()]
-    terms = precision_terms(scored, REQUEST, order, LABEL, list(ks))
+    group = by_request(scored)
+    terms = precision_terms(scored, group, order, LABEL, list(ks))
     aggs = [
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(F.col(LABEL)).alias("opened"),
@@ -366,7 +378,7 @@ def per_request(scored: DataFrame, rscore: str = "_rscore", ks: tuple[int, ...]
     for k in ks:
         aggs.append(F.sum(f"_ap_term_{k}").alias(f"ap_at_{k}"))
         aggs.append(F.max(F.when(F.col(LABEL) & (F.col("_pos") <= k), 1).otherwise(0)).alias(f"_hit_{k}"))
-    return terms.groupBy(*REQUEST).agg(*aggs)
+    return terms.groupBy(*group).agg(*aggs)
 
 
 def per_request_metrics(spark: SparkSession, tables_dir: str, predicted: str | None = None) -> DataFrame:
@@ -483,11 +495,12 @@ def request_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 def scored_requests(feats: DataFrame, scorers: Mapping[str, Column]) -> DataFrame:
     """Per scorer and request: candidates, opened posts, their summed rank, AP@10 and whether one is in the top ten."""
     entries = [F.struct(F.lit(name).alias("scorer"), score.alias("_rscore")) for name, score in scorers.items()]
-    long = feats.select(*KEY, LABEL, F.inline(F.array(*entries)))
-    ranked = average_rank(long, ["scorer", *REQUEST], "_rscore")
+    group = ["scorer", *by_request(feats)]
+    long = feats.select(*dict.fromkeys([*group[1:], *KEY]), LABEL, F.inline(F.array(*entries)))
+    ranked = average_rank(long, group, "_rscore")
     order = [F.col("_rscore").desc(), F.col(POST).asc()]
-    terms = precision_terms(ranked, ["scorer", *REQUEST], order, LABEL, [TOP_K])
-    return terms.groupBy("scorer", *REQUEST).agg(
+    terms = precision_terms(ranked, group, order, LABEL, [TOP_K])
+    return terms.groupBy(*group).agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(F.col(LABEL)).alias("opened"),
         F.sum(F.when(F.col(LABEL), F.col("rank"))).alias("_rank_sum"),

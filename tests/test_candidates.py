@@ -7,7 +7,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from feedrank.plans.ranking import post_states, with_posts
+from feedrank.operators.ranking import average_rank
+from feedrank.plans.ranking import by_request, post_states, with_posts
 from feedrank.session import stored_copy
 
 DAY = datetime(2023, 1, 29, tzinfo=timezone.utc)
@@ -32,6 +33,21 @@ def test_requests_meet_each_post_in_its_latest_state(spark):
     assert sorted(map(tuple, found), key=str) == sorted(((user, p, latest(p, at)) for user, at, _ in asked for _, p in posts), key=str)
 
 
+def test_candidates_are_ranked_where_they_are_made(spark):
+    posts = spark.createDataFrame([(date(2023, 1, 28), f"p{k}") for k in range(5)], "creation_date date, trackable_id string")
+    log = spark.createDataFrame([(f"p{k}", "u", DAY, k) for k in range(5)], "trackable_id string, user_id string, tracker_created_at timestamp, n int")
+    requests = spark.createDataFrame([(f"r{k}", DAY + timedelta(hours=k), date(2023, 1, 28)) for k in range(9)], "user_id string, tracker_created_at timestamp, _cand_date date")
+    made = with_posts(requests, post_states(posts, log, ["n"], [])).withColumn("score", F.col("_v")["n"])
+    ranked = average_rank(made, by_request(made), "score")
+    assert sorted((r["user_id"], r["rank"]) for r in ranked.collect()) == [(f"r{k}", rank) for k in range(9) for rank in (1.0, 2.0, 3.0, 4.0, 5.0)]
+    assert spark_plan(made).count("Exchange") == spark_plan(ranked).count("Exchange")
+
+
+def spark_plan(df) -> str:
+    """The plan before anything has run."""
+    return df.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stored_copy_is_read_by_column(spark):
     rows = spark.range(50).select("id", F.when(F.col("id") > 9, F.array(F.col("id") / 4)).alias("parts"), F.timestamp_seconds("id").alias("at"))
     stored = stored_copy(rows)
