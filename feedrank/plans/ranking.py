@@ -393,7 +393,8 @@ def summarise(stats: DataFrame, group: list | None = None, k: int = TOP_K) -> Da
         F.count(F.lit(1)).alias("requests"),
         F.sum("candidates").alias("candidates"),
         F.try_divide(F.sum("_rank_sum"), F.sum("opened").cast("double")).alias("mean_rank"),
-        F.avg(f"ap_at_{k}").alias(f"map_at_{k}"),
+        # Decimals add up to the same in any order.
+        F.avg(F.col(f"ap_at_{k}").cast("decimal(20,18)")).cast("double").alias(f"map_at_{k}"),
         F.avg(F.col(f"_hit_{k}").cast("double")).alias(f"hit_rate_at_{k}"),
     ]
     return stats.groupBy(*(group or [])).agg(*aggs)
