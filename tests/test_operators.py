@@ -23,9 +23,10 @@ from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailin
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
-from feedrank.plans.popularity import join_popularity, post_popularity_table, user_post_popularity_table, with_popularity
+from feedrank.plans.popularity import join_popularity, post_popularity_table, row_popularity, user_post_popularity_table, with_popularity
 from feedrank.plans.profiling import correlations
-from feedrank.schema import DAY_MICROS, LOG_SCHEMA
+from feedrank.plans.training import example_rows
+from feedrank.schema import DAY_MICROS, KEY, LOG_SCHEMA
 
 
 def ts(text: str) -> datetime:
@@ -361,3 +362,27 @@ def test_wide_rows_are_shuffled_once_for_popularity(spark, capsys):
     log = log_rows(spark, WINDOW_ROWS).withColumn("wide", F.rand())
     join_popularity(log, post_popularity_table(log), user_post_popularity_table(log)).explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bwide#", capsys.readouterr().out)) == 1
+
+
+def test_popularity_of_rows_equals_the_tables_with_one_shuffle(spark):
+    rows = [(i, "hot" if i % 4 else "quiet", f"u{i % 3}", f"2023-01-{1 + (i * 37) % 28:02d} {(i * 5) % 24:02d}:00:00", i % 3 == 0, {}) for i in range(400)]
+    log = log_rows(spark, {r[1:4]: r for r in rows}.values())  # one row per key, many at the same instant
+    tables = join_popularity(log.select("ingest_seq", *KEY), post_popularity_table(log), user_post_popularity_table(log)).drop(*KEY)
+    expected = sorted(tables.collect())
+    for most in (1000, 90):  # "hot" is counted with the others, or spread
+        assert sorted(row_popularity(log, most=most).select(*tables.columns).collect()) == expected
+        late = row_popularity(log, F.col("ingest_seq") > 200, most).select(*tables.columns)
+        assert sorted(late.collect()) == [r for r in expected if r[0] > 200]
+    plan = row_popularity(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_examples_shuffle_keys_once_to_count_and_once_to_join(spark, capsys):
+    log = log_rows(spark, [(i, "p", f"u{i}", f"2023-01-{i + 3:02d} 12:00:00", True, {}) for i in range(25)])
+    rows = example_rows(log)
+    assert [tuple(r) for r in rows.groupBy("split").count().orderBy("split").collect()] == [("eval", 1), ("train", 22)]
+    evals = example_rows(log, split="eval")
+    assert evals.exceptAll(rows.where("split = 'eval'")).isEmpty() and evals.count() == 1
+    capsys.readouterr()
+    rows.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btrackable_id#", capsys.readouterr().out)) == 2
