@@ -18,6 +18,7 @@ from feedrank.functions.children import age_years, eldest_is_older, same_age_chi
 from feedrank.functions.time import creation_date, from_yesterday
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.dedup import keep_first_of_repeats
+from feedrank.operators.narrowing import possible_matches
 from feedrank.operators.ranking import average_rank, precision_terms
 from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailing_counts
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
@@ -25,6 +26,7 @@ from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
 from feedrank.plans.popularity import join_popularity, post_popularity_table, row_popularity, user_post_popularity_table, with_popularity
 from feedrank.plans.profiling import correlations
+from feedrank.plans.ranking import seen_pairs
 from feedrank.plans.training import example_rows
 from feedrank.schema import DAY_MICROS, KEY, LOG_SCHEMA
 
@@ -386,3 +388,22 @@ def test_examples_shuffle_keys_once_to_count_and_once_to_join(spark, capsys):
     capsys.readouterr()
     rows.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btrackable_id#", capsys.readouterr().out)) == 2
+
+
+@pytest.mark.parametrize("most", [10, 1])
+def test_possible_matches_keep_every_match_and_shuffle_nothing_for_few_keys(spark, most):
+    rows = spark.createDataFrame([(k % 5, str(k)) for k in range(20)] + [(None, "x")], "k int, wide string")
+    wanted = spark.createDataFrame([(1,), (3,), (3,), (9,)], "k int")
+    found = possible_matches(rows, wanted, ["k"], most)
+    assert sorted(r["wide"] for r in found.collect()) == sorted(str(k) for k in range(20) if k % 5 in (1, 3))
+    if most == 10:
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_viewed_pairs_leave_out_other_posts_before_the_shuffle(spark):
+    log = log_rows(spark, WINDOW_ROWS)
+    requests = log.where("ingest_seq = 3").select("user_id", "tracker_created_at", F.to_date(F.lit("2023-01-01")).alias("_cand_date"))
+    posts = spark.createDataFrame([("p",)], "trackable_id string").select(F.to_date(F.lit("2023-01-01")).alias("creation_date"), "trackable_id")
+    assert [r["user_id"] for r in seen_pairs(requests, posts, log).collect()] == ["u1"]
+    other = posts.withColumn("trackable_id", F.lit("q"))
+    assert seen_pairs(requests, other, log).isEmpty()
