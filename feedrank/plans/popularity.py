@@ -106,14 +106,13 @@ def user_post_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stacked_windows(pop: DataFrame, windows: Mapping[str, int] = WINDOWS) -> DataFrame:
     """Long form of a post popularity table: one row per window with only that window's columns filled."""
-    parts = []
-    for name in windows:
-        own = popularity_columns("post", {name: windows[name]})
-        parts.append(pop.select(F.lit(name).alias("window"), POST, TIME, *own))
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked.select("window", POST, TIME, *popularity_columns("post", windows))
+    columns, entries = popularity_columns("post", windows), []
+    for name, days in windows.items():
+        own = popularity_columns("post", {name: days})
+        values = [(F.col(c) if c in own else F.lit(None).cast(pop.schema[c].dataType)).alias(c) for c in columns]
+        entries.append(F.struct(F.lit(name).alias("window"), *values))
+    # Each row is turned into one per window, so the table is made once.
+    return pop.select(POST, TIME, F.inline(F.array(*entries))).select("window", POST, TIME, *columns)
 
 
 def stack_popularity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailin
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
 from feedrank.plans.model import ClickModel, model_value
-from feedrank.plans.popularity import join_popularity, post_popularity_table, row_popularity, user_post_popularity_table, with_popularity
+from feedrank.plans.popularity import join_popularity, post_popularity_table, row_popularity, stacked_windows, user_post_popularity_table, with_popularity
 from feedrank.plans.profiling import correlations
 from feedrank.plans.ranking import seen_pairs
 from feedrank.plans.training import example_rows
@@ -390,6 +390,11 @@ def test_examples_shuffle_keys_once_to_count_and_once_to_join(spark, capsys):
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btrackable_id#", capsys.readouterr().out)) == 2
 
 
+def test_stacked_windows_count_popularity_once(spark):
+    plan = stacked_windows(post_popularity_table(log_rows(spark, WINDOW_ROWS)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Union" not in plan
+
+
 @pytest.mark.parametrize("most", [10, 1])
 def test_possible_matches_keep_every_match_and_shuffle_nothing_for_few_keys(spark, most):
     rows = spark.createDataFrame([(k % 5, str(k)) for k in range(20)] + [(None, "x")], "k int, wide string")
