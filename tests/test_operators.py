@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.children import age_years, eldest_is_older, same_age_children, same_age_month_children
 from feedrank.functions.time import creation_date, from_yesterday
+from feedrank.operators import dedup
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.dedup import keep_first_of_repeats
 from feedrank.operators.narrowing import possible_matches
@@ -29,6 +30,7 @@ from feedrank.plans.profiling import correlations
 from feedrank.plans.ranking import seen_pairs
 from feedrank.plans.training import example_rows
 from feedrank.schema import DAY_MICROS, KEY, LOG_SCHEMA
+from feedrank.session import stored_copy
 
 
 def ts(text: str) -> datetime:
@@ -354,6 +356,22 @@ def test_only_rows_that_may_repeat_are_shuffled_whole(spark, tmp_path):
         assert ("Exchange" in got._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")) == (most == 3)
 
 
+def test_hashes_are_counted_after_the_shuffle_only(spark, monkeypatch):
+    # Nearly all hashes differ: a count in the tasks that read the rows would hold one entry per row.
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored_copy(df)
+
+    monkeypatch.setattr(dedup, "stored_copy", noted)
+    table = spark.createDataFrame([(k % 90, k) for k in range(100)], "k int, seq int")
+    assert keep_first_of_repeats(table, ["k"], ["seq"]).count() == 90
+    tree = plans[0].splitlines()
+    shuffle = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in tree[shuffle:])
+
+
 def test_counting_keeps_its_number_of_tasks(spark):
     # Each event becomes four rows after the shuffle, which its size doesn't show.
     plan = post_popularity_table(log_rows(spark, WINDOW_ROWS))._jdf.queryExecution().executedPlan().toString()
