@@ -115,15 +115,15 @@ def test_rows(log: DataFrame, dates: SplitDates = DATES) -> DataFrame:
     return rows.where(F.col(TIME) >= instant(dates.test_start))
 
 
+def split_tables(log: DataFrame, dates: SplitDates = DATES, max_rows: int = MIN_ROWS) -> dict[str, DataFrame]:
+    """KEY and label of the rows of each split, by its name."""
+    return {"train": train_rows(log, dates, max_rows), "eval": eval_rows(log, dates), "test": test_rows(log, dates)}
+
+
 def splits(log: DataFrame, dates: SplitDates = DATES, max_rows: int = MIN_ROWS) -> DataFrame:
     """All three splits in one table with a split column."""
-    parts = [
-        train_rows(log, dates, max_rows).withColumn("split", F.lit("train")),
-        eval_rows(log, dates).withColumn("split", F.lit("eval")),
-        test_rows(log, dates).withColumn("split", F.lit("test")),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("split", *KEY, LABEL)
+    parts = [rows.select(F.lit(name).alias("split"), *KEY, LABEL) for name, rows in split_tables(log, dates, max_rows).items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def split_summary(stored: DataFrame) -> DataFrame:
@@ -140,7 +140,9 @@ def make_dataset(
     cheap to report and later jobs start from stored rows.
     """
     path = output_dir(spark, "datasets", output_root)
-    write_table(splits(load_log(spark, tables_dir), dates), path, ["split"])
+    # One write per partition: a single one would first sort all rows of a task by split.
+    for name, rows in split_tables(load_log(spark, tables_dir), dates).items():
+        write_table(rows, f"{path}/split={name}")
     stored = spark.read.parquet(path)
     for row in split_summary(stored).collect():
         LOG.info("split %s: %d rows, %d users", row["split"], row["rows"], row["users"])

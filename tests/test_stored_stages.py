@@ -11,7 +11,7 @@ from feedrank.plans.datasets import make_dataset, split_summary
 from feedrank.plans.features import base_features, build_features, extra_features, wide_features
 from feedrank.plans.log import load_log
 from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table
-from feedrank.schema import FEATURE_COLUMNS, KEY, POST, TIME, USER, WINDOWS, popularity_columns
+from feedrank.schema import FEATURE_COLUMNS, KEY, LABEL, POST, TIME, USER, WINDOWS, popularity_columns
 
 
 def assert_same_rows(found, expected):
@@ -51,3 +51,9 @@ def test_split_summary_counts_rows_and_users(spark, sf01, tmp_path):
     found = {r["split"]: (r["rows"], r["users"]) for r in split_summary(stored).collect()}
     assert found == {split: (len(ids), len(set(ids))) for split, ids in users.items()} and len(found) == 3
     assert split_summary(stored.where(F.lit(False))).count() == 0
+
+
+def test_splits_of_an_empty_log_are_empty(spark, sf01, tmp_path):
+    spark.read.parquet(f"{sf01}/feed_impressions.parquet").limit(0).write.parquet(f"{tmp_path}/in/feed_impressions.parquet")
+    stored = make_dataset(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert stored.columns == ["split", *KEY, LABEL] and stored.count() == 0
