@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from feedrank.plans.datasets import make_dataset, split_summary
+from feedrank.plans.datasets import drop_low_signal_users, kept_open_rate, make_dataset, split_summary
 from feedrank.plans.features import base_features, build_features, extra_features, wide_features
 from feedrank.plans.log import load_log
 from feedrank.plans.popularity import post_popularity_table, user_post_popularity_table
@@ -57,3 +57,11 @@ def test_splits_of_an_empty_log_are_empty(spark, sf01, tmp_path):
     spark.read.parquet(f"{sf01}/feed_impressions.parquet").limit(0).write.parquet(f"{tmp_path}/in/feed_impressions.parquet")
     stored = make_dataset(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert stored.columns == ["split", *KEY, LABEL] and stored.count() == 0
+
+
+def test_open_rate_of_the_kept_rows(spark):
+    rows = [("a", False)] * 4 + [("b", False)] * 5 + [("c", True), ("c", None), (None, False)]
+    split = spark.createDataFrame(rows, f"{USER} string, {LABEL} boolean")
+    kept = [r[LABEL] for r in drop_low_signal_users(split).collect() if r[LABEL] is not None]
+    assert kept_open_rate(split) == sum(kept) / len(kept) == 1 / 7
+    assert kept_open_rate(split.limit(0)) is None
