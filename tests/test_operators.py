@@ -20,7 +20,7 @@ from feedrank.operators import dedup
 from feedrank.operators.asof import asof_backward
 from feedrank.operators.dedup import keep_first_of_repeats
 from feedrank.operators.narrowing import possible_matches
-from feedrank.operators.ranking import average_rank, precision_terms
+from feedrank.operators.ranking import average_rank, places, precision_terms
 from feedrank.operators.trailing import counts_on_arrival, crowded_keys, trailing_counts
 from feedrank.plans.datasets import drop_low_signal_users, negative_rows, daily_post_pool, positives, with_creation_dates
 from feedrank.plans.log import deduplicated_log
@@ -222,6 +222,25 @@ def test_average_rank_and_precision(spark):
     assert math.isclose(sums[1], 0.25)
 
 
+def test_places_are_those_of_a_sort(spark):
+    rng = random.Random(5)
+    rows = [(req, f"p{k:02d}", float(rng.randrange(6)), float(rng.randrange(40)), rng.random() < 0.2 or k == 0) for req in range(5) for k in range(30)]
+    df = spark.createDataFrame(rows, "req int, post string, a double, b double, opened boolean")
+    marks = df.where("opened").groupBy("req").agg(F.collect_list(F.struct("post", "a", "b")).alias("marks"))
+    counted = places(df.join(marks, "req"), ["req"], "marks", "post", ["a", "b"])
+    found = {(r["scorer"], r["req"], r["post"]): (r["candidates"], r["rank"], r["position"]) for r in counted.collect()}
+    expected = {}
+    for score in ("a", "b"):
+        ranked = precision_terms(average_rank(df, ["req"], score), ["req"], [F.col(score).desc(), F.col("post").asc()], "opened", [10])
+        expected |= {(score, r["req"], r["post"]): (30, r["rank"], r["_pos"]) for r in ranked.where("opened").collect()}
+        terms = precision_terms(counted.where(F.col("scorer") == score).withColumn("opened", F.lit(True)), ["req"], [F.col("position")], "opened", [10], "position")
+        sums = [{r["req"]: round(r["ap"], 12) for r in t.groupBy("req").agg(F.sum("_ap_term_10").alias("ap")).collect()} for t in (terms, ranked)]
+        assert sums[0] == sums[1]
+    assert found == expected
+    # Candidates are far more than the marked ones: none of them may be sorted.
+    assert "Sort [" not in places(marks.select("req", "marks", F.lit("p").alias("post"), F.lit(1.0).alias("a")), ["req"], "marks", "post", ["a"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dedup_keeps_first_line(spark):
     rows = [(7, "p", "u", "2023-01-05 10:00:00", False, {}), (9, "p", "u", "2023-01-05 10:00:00", True, {}), (8, "q", "u", "2023-01-05 10:00:00", True, {})]
     got = sorted((r["ingest_seq"], r["has_been_opened"]) for r in deduplicated_log(log_rows(spark, rows).repartition(3)).collect())
